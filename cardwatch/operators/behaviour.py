@@ -218,13 +218,13 @@ def new_category_purchases(valid: DataFrame, cards: DataFrame, min_history: int
     owners = cards.filter(F.col("client_id").isNotNull()).select("card_id", "client_id")
     base = (
         valid.filter(F.col("ts").isNotNull() & F.col("mcc").isNotNull())
-        .select("id", "card_id", "ts", "mcc")
+        .select("id", "card_id", "ts", "txn_date", "mcc")
         .join(owners, "card_id", "inner")
     )
     firsts = base.groupBy("client_id", "mcc").agg(F.min(F.struct("ts", "id")).alias("_first")).select(
         F.col("_first.id").alias("id")
     )
-    positioned = position_in_group(base, "client_id", ["ts", "id"])
+    positioned = position_in_group(base, "client_id", "txn_date", ["ts", "id"])
     return (
         positioned.join(firsts, "id", "left_semi")
         .withColumn("n_prior", (F.col("position") - 1).cast("long"))

@@ -6,25 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def position_in_group(
-    df: DataFrame, group_col: str, order_cols: Sequence[str], num_partitions: int | None = None
-) -> DataFrame:
+def position_in_group(df: DataFrame, group_col: str, slice_col: str, order_cols: Sequence[str]) -> DataFrame:
     """Add ``position``: 1-based rank of each row within ``group_col`` in ``order_cols`` order.
 
-    ``order_cols`` must make the order total.  A plain window partitioned by
-    the group would put a hot group (say a third of all rows) into one task.
-    Instead the rows are range-partitioned by (group, order) so a hot group is
-    spread over many partitions; each row is numbered within its (partition,
-    group) slice, and a small table of slice sizes gives every slice the
-    number of rows of its group in earlier partitions.
+    ``order_cols`` must make the order total and must sort ``slice_col`` (for
+    example a calendar day derived from the first order column) in the same
+    direction.  A window partitioned by the group alone would put a hot group
+    (say a third of all rows) into one task.  Instead rows are numbered within
+    their (group, slice) and a small table of slice sizes, one row per group
+    and slice, gives each slice the number of the group's rows in earlier
+    slices.  Every step is deterministic, so a retried task sees the same
+    numbers.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, group_col, *order_cols).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", group_col).orderBy(*order_cols))
-    )
-    sizes = ranged.groupBy("_part", group_col).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(group_col, slice_col).orderBy(*order_cols)
+    local = df.withColumn("_local", F.row_number().over(within))
+    sizes = df.groupBy(group_col, slice_col).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(group_col).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
-    joined = local.join(offsets, on=["_part", group_col], how="inner")
-    return joined.withColumn("position", F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
+    joined = local.join(offsets, on=[group_col, slice_col], how="inner")
+    return joined.withColumn("position", F.col("_offset") + F.col("_local")).drop("_local", "_offset")
