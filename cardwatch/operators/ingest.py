@@ -54,11 +54,13 @@ def valid_amount(amount_value: Column) -> Column:
 def valid_transactions(raw: DataFrame) -> DataFrame:
     """Purchases every later job reads: one row per id with a positive parsed amount.
 
-    Repeated deliveries of an id are identical copies, so the amount filter runs
-    before the de-duplication shuffle and only valid rows cross the network.
+    Repeated deliveries of an id are identical copies in every column, so
+    dropping duplicate rows keeps one row per id.  That runs as a hash
+    aggregate with partial aggregation before the shuffle, where a
+    de-duplication keyed by id alone needs a sort-based aggregate of the text
+    columns.  Invalid amounts are filtered before the shuffle.
     """
-    parsed = with_amount(raw).filter(valid_amount(F.col("amount_value")))
-    unique = parsed.dropDuplicates(["id"])
+    unique = with_amount(raw).filter(F.col("amount_value") > 0).dropDuplicates()
     return (
         time_features(unique)
         .withColumn("has_error", has_error(F.col("errors")))
@@ -73,7 +75,9 @@ def rejected_transactions(raw: DataFrame) -> DataFrame:
 
 def clean_cards(cards: DataFrame) -> DataFrame:
     """One row per card id with the parsed credit limit and the attributes joins need."""
-    return cards.dropDuplicates(["id"]).select(
+    # Rows repeating a card id are identical copies: dropping duplicate rows
+    # keeps one per id with a hash aggregate.
+    return cards.dropDuplicates().select(
         F.col("id").alias("card_id"),
         "client_id",
         "card_brand",
