@@ -36,10 +36,13 @@ def time_features(txn: DataFrame, source: str = "date") -> DataFrame:
     An unparsable time gives NULL fields and the row stays.  All fields are
     wall-clock values of a ``timestamp_ntz``, so no session time zone moves them.
     """
-    ts = parse_timestamp(F.col(source))
+    return with_time_fields(txn.withColumn("ts", parse_timestamp(F.col(source))))
+
+
+def with_time_fields(txn: DataFrame) -> DataFrame:
+    """Calendar fields of the ``ts`` column: date, hour, weekday, month, day of month."""
     return (
-        txn.withColumn("ts", ts)
-        .withColumn("txn_date", F.to_date("ts"))
+        txn.withColumn("txn_date", F.to_date("ts"))
         .withColumn("hour", F.hour("ts"))
         .withColumn("weekday", weekday_name(F.col("txn_date")))
         .withColumn("month", F.month("ts"))
@@ -55,14 +58,25 @@ def valid_transactions(raw: DataFrame) -> DataFrame:
     """Purchases every later job reads: one row per id with a positive parsed amount.
 
     Repeated deliveries of an id are identical copies in every column, so
-    dropping duplicate rows keeps one row per id.  That runs as a hash
+    dropping duplicate parsed rows keeps one row per id.  That runs as a hash
     aggregate with partial aggregation before the shuffle, where a
     de-duplication keyed by id alone needs a sort-based aggregate of the text
-    columns.  Invalid amounts are filtered before the shuffle.
+    columns.  Invalid amounts are filtered and the raw amount and date texts
+    are replaced by their parsed values before the shuffle.
     """
-    unique = with_amount(raw).filter(F.col("amount_value") > 0).dropDuplicates()
+    parsed = with_amount(raw).filter(F.col("amount_value") > 0).select(
+        "id",
+        "card_id",
+        "merchant_id",
+        "merchant_city",
+        "zip",
+        "mcc",
+        "errors",
+        "amount_value",
+        parse_timestamp(F.col("date")).alias("ts"),
+    )
     return (
-        time_features(unique)
+        with_time_fields(parsed.dropDuplicates())
         .withColumn("has_error", has_error(F.col("errors")))
         .select(*VALID_COLUMNS)
     )
@@ -77,7 +91,7 @@ def clean_cards(cards: DataFrame) -> DataFrame:
     """One row per card id with the parsed credit limit and the attributes joins need."""
     # Rows repeating a card id are identical copies: dropping duplicate rows
     # keeps one per id with a hash aggregate.
-    return cards.dropDuplicates().select(
+    return cards.select(
         F.col("id").alias("card_id"),
         "client_id",
         "card_brand",
@@ -86,7 +100,7 @@ def clean_cards(cards: DataFrame) -> DataFrame:
         parse_money(F.col("credit_limit")).alias("credit_limit"),
         "has_chip",
         "year_pin_last_changed",
-    )
+    ).dropDuplicates()
 
 
 def clean_users(users: DataFrame) -> DataFrame:
