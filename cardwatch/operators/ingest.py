@@ -54,32 +54,37 @@ def valid_amount(amount_value: Column) -> Column:
     return amount_value.isNotNull() & (amount_value > 0)
 
 
-def valid_transactions(raw: DataFrame) -> DataFrame:
+TIME_FIELDS = ("txn_date", "hour", "weekday", "month", "day_of_month")
+
+
+def valid_transactions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Purchases every later job reads: one row per id with a positive parsed amount.
 
-    Repeated deliveries of an id are identical copies in every column, so
-    dropping duplicate parsed rows keeps one row per id.  That runs as a hash
-    aggregate with partial aggregation before the shuffle, where a
-    de-duplication keyed by id alone needs a sort-based aggregate of the text
-    columns.  Invalid amounts are filtered and the raw amount and date texts
-    are replaced by their parsed values before the shuffle.
+    ``columns`` names the valid columns a consumer needs (``id`` is always
+    kept); only those are parsed and shuffled.  Repeated deliveries of an id
+    are identical copies in every column, so dropping duplicate rows of the
+    needed columns keeps one row per id.  That runs as a hash aggregate with
+    partial aggregation before the shuffle, where a de-duplication keyed by id
+    alone needs a sort-based aggregate of the text columns.  Invalid amounts
+    are filtered before the shuffle.
     """
-    parsed = with_amount(raw).filter(F.col("amount_value") > 0).select(
-        "id",
-        "card_id",
-        "merchant_id",
-        "merchant_city",
-        "zip",
-        "mcc",
-        "errors",
-        "amount_value",
-        parse_timestamp(F.col("date")).alias("ts"),
-    )
-    return (
-        with_time_fields(parsed.dropDuplicates())
-        .withColumn("has_error", has_error(F.col("errors")))
-        .select(*VALID_COLUMNS)
-    )
+    wanted = VALID_COLUMNS if columns is None else ["id"] + [c for c in VALID_COLUMNS if c in columns and c != "id"]
+    unknown = set(columns or []) - set(VALID_COLUMNS)
+    if unknown:
+        raise ValueError(f"not a valid-transaction column: {sorted(unknown)}")
+    base = []
+    for c in wanted:
+        source = "ts" if c in TIME_FIELDS else "errors" if c == "has_error" else c
+        if source not in base:
+            base.append(source)
+    exprs = {"ts": parse_timestamp(F.col("date")).alias("ts")}
+    parsed = with_amount(raw).filter(F.col("amount_value") > 0).select(*[exprs.get(c, F.col(c)) for c in base])
+    unique = parsed.dropDuplicates()
+    if "ts" in base:
+        unique = with_time_fields(unique)
+    if "has_error" in wanted:
+        unique = unique.withColumn("has_error", has_error(F.col("errors")))
+    return unique.select(*wanted)
 
 
 def rejected_transactions(raw: DataFrame) -> DataFrame:

@@ -12,8 +12,13 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, tables.TRANSACTIONS)
 
 
-def valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.valid_transactions(raw_transactions(spark, data_dir))
+# Valid-transaction columns read by the card-day and card indicators.
+DAILY_INPUT = ["card_id", "txn_date", "amount_value", "merchant_city", "has_error", "hour"]
+
+
+def valid(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Valid transactions; with ``columns``, only those (and ``id``) are parsed and shuffled."""
+    return ingest.valid_transactions(raw_transactions(spark, data_dir), list(columns) or None)
 
 
 def cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +46,11 @@ def with_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.daily_card_indicators(valid(spark, data_dir))
+    return indicators.daily_card_indicators(valid(spark, data_dir, *DAILY_INPUT))
 
 
 def lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.card_indicators(valid(spark, data_dir))
+    return indicators.card_indicators(valid(spark, data_dir, *DAILY_INPUT))
 
 
 def flagged(spark: SparkSession, data_dir: str) -> DataFrame:

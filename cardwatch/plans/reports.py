@@ -2,99 +2,99 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.operators import amounts, behaviour, categories, errors, timing
+from cardwatch.operators import amounts, behaviour, categories, errors, indicators, rules, timing
 from cardwatch.plans import inputs
 
 
 def amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, rounded mean, minimum and maximum of valid amounts."""
-    return amounts.amount_stats(inputs.valid(spark, data_dir))
+    return amounts.amount_stats(inputs.valid(spark, data_dir, "amount_value"))
 
 
 def amount_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median amount within 1% rank error."""
-    return amounts.amount_median(inputs.valid(spark, data_dir))
+    return amounts.amount_median(inputs.valid(spark, data_dir, "amount_value"))
 
 
 def amount_median_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median amount, always an actual amount."""
-    return amounts.exact_amount_quantile(inputs.valid(spark, data_dir), 0.5)
+    return amounts.exact_amount_quantile(inputs.valid(spark, data_dir, "amount_value"), 0.5)
 
 
 def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of valid amounts within 1% rank error."""
-    return amounts.amount_quantiles(inputs.valid(spark, data_dir))
+    return amounts.amount_quantiles(inputs.valid(spark, data_dir, "amount_value"))
 
 
 def amount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid transactions per amount band."""
-    return amounts.amount_bands(inputs.valid(spark, data_dir))
+    return amounts.amount_bands(inputs.valid(spark, data_dir, "amount_value"))
 
 
 def high_amount_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of amounts above 200 and whether they are rare."""
-    return amounts.high_amount_share(inputs.valid(spark, data_dir))
+    return amounts.high_amount_share(inputs.valid(spark, data_dir, "amount_value"))
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per hour of the day."""
-    return timing.hourly_volume(inputs.valid(spark, data_dir))
+    return timing.hourly_volume(inputs.valid(spark, data_dir, "hour"))
 
 
 def weekday_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per day of the week."""
-    return timing.weekday_volume(inputs.valid(spark, data_dir))
+    return timing.weekday_volume(inputs.valid(spark, data_dir, "weekday"))
 
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest hour of the day."""
-    return timing.peak_hour(inputs.valid(spark, data_dir))
+    return timing.peak_hour(inputs.valid(spark, data_dir, "hour"))
 
 
 def night_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of night transactions, with an alert when high."""
-    return timing.night_share(inputs.valid(spark, data_dir))
+    return timing.night_share(inputs.valid(spark, data_dir, "hour"))
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily time series of transactions, amount, active cards and errors."""
-    return timing.daily_volume(inputs.valid(spark, data_dir))
+    return timing.daily_volume(inputs.valid(spark, data_dir, "txn_date", "amount_value", "card_id", "has_error"))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest merchant categories."""
-    return categories.top_categories(inputs.valid(spark, data_dir), inputs.mcc(spark, data_dir))
+    return categories.top_categories(inputs.valid(spark, data_dir, "mcc", "amount_value"), inputs.mcc(spark, data_dir))
 
 
 def category_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest mean amounts among categories with over 100 transactions."""
-    return categories.category_mean_amount(inputs.valid(spark, data_dir), inputs.mcc(spark, data_dir))
+    return categories.category_mean_amount(inputs.valid(spark, data_dir, "mcc", "amount_value"), inputs.mcc(spark, data_dir))
 
 
 def card_segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and mean amount per card type and brand."""
-    return categories.card_segment_stats(inputs.valid(spark, data_dir), inputs.cards(spark, data_dir))
+    return categories.card_segment_stats(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"), inputs.cards(spark, data_dir))
 
 
 def top_error_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent error texts."""
-    return errors.top_error_types(inputs.valid(spark, data_dir))
+    return errors.top_error_types(inputs.valid(spark, data_dir, "errors", "has_error"))
 
 
 def card_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards with the highest error share among cards with 50+ transactions."""
-    return errors.card_error_rate(inputs.valid(spark, data_dir))
+    return errors.card_error_rate(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"))
 
 
 def client_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients with the highest error share among clients with 100+ transactions."""
-    return errors.client_error_rate(inputs.valid(spark, data_dir), inputs.cards(spark, data_dir))
+    return errors.client_error_rate(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"), inputs.cards(spark, data_dir))
 
 
 def client_credit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit score and error share of every client with 50+ transactions."""
     return errors.client_credit_errors(
-        inputs.valid(spark, data_dir), inputs.cards(spark, data_dir), inputs.users(spark, data_dir)
+        inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"), inputs.cards(spark, data_dir), inputs.users(spark, data_dir)
     )
 
 
@@ -105,47 +105,49 @@ def error_rate_by_credit_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All active cards with more than 20% failed transactions."""
-    return errors.card_error_alerts(inputs.valid(spark, data_dir))
+    return errors.card_error_alerts(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"))
 
 
 def client_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All active clients with more than 15% failed transactions."""
-    return errors.client_error_alerts(inputs.valid(spark, data_dir), inputs.cards(spark, data_dir))
+    return errors.client_error_alerts(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"), inputs.cards(spark, data_dir))
 
 
 def repeated_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card and error name, repeated failures."""
-    return errors.repeated_errors(inputs.valid(spark, data_dir))
+    return errors.repeated_errors(inputs.valid(spark, data_dir, "card_id", "errors", "has_error"))
 
 
 def compromised_card_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dark-web cards still making valid transactions."""
-    return errors.compromised_card_count(inputs.valid(spark, data_dir), inputs.cards(spark, data_dir))
+    return errors.compromised_card_count(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"), inputs.cards(spark, data_dir))
 
 
 def compromised_card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active dark-web cards."""
-    return errors.compromised_card_activity(inputs.valid(spark, data_dir), inputs.cards(spark, data_dir))
+    return errors.compromised_card_activity(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"), inputs.cards(spark, data_dir))
 
 
 def rolling_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction, the card's count and amount over the trailing 24 hours."""
-    return behaviour.rolling_velocity(inputs.valid(spark, data_dir))
+    return behaviour.rolling_velocity(inputs.valid(spark, data_dir, "card_id", "ts", "amount_value"))
 
 
 def amount_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card, mean and standard deviation of amounts."""
-    return behaviour.amount_variability(inputs.valid(spark, data_dir))
+    return behaviour.amount_variability(inputs.valid(spark, data_dir, "card_id", "amount_value"))
 
 
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card, the longest run of consecutive active days."""
-    return behaviour.activity_streaks(inputs.valid(spark, data_dir))
+    return behaviour.activity_streaks(inputs.valid(spark, data_dir, "card_id", "txn_date"))
 
 
 def merchant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant, error share and share of transactions on flagged card-days."""
-    return behaviour.merchant_risk(inputs.valid(spark, data_dir), inputs.flagged(spark, data_dir))
+    valid = inputs.valid(spark, data_dir, "merchant_id", *inputs.DAILY_INPUT)
+    flagged = rules.suspicious_days(indicators.daily_card_indicators(valid))
+    return behaviour.merchant_risk(valid, flagged)
 
 
 def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +162,9 @@ def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risky_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card, purchases and money in electronics, jewellery and fuel."""
-    return behaviour.risky_sector_exposure(inputs.valid(spark, data_dir))
+    return behaviour.risky_sector_exposure(inputs.valid(spark, data_dir, "card_id", "mcc", "amount_value"))
 
 
 def new_category_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """First purchases of clients in a merchant code, after ten earlier purchases."""
-    return behaviour.new_category_purchases(inputs.valid(spark, data_dir), inputs.cards(spark, data_dir))
+    return behaviour.new_category_purchases(inputs.valid(spark, data_dir, "card_id", "ts", "txn_date", "mcc"), inputs.cards(spark, data_dir))
