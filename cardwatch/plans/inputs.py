@@ -39,12 +39,6 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid transactions with the card's ``client_id`` (NULL for unknown cards)."""
-    owners = cards(spark, data_dir).select("card_id", "client_id")
-    return enrich_ops.left_join_on_key(valid(spark, data_dir), owners, "card_id", "card_id")
-
-
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.daily_card_indicators(valid(spark, data_dir, *DAILY_INPUT))
 

@@ -3,7 +3,6 @@
 import random
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from cardwatch.operators import amounts, ingest
 from cardwatch.operators.ranking import position_in_group

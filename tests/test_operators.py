@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from cardwatch.operators import amounts, cohorts, errors, indicators, ingest, rules, scoring, timing
 from cardwatch.operators.enrich import enrich
