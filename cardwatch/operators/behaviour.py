@@ -48,6 +48,13 @@ def rolling_velocity(valid: DataFrame, window_seconds: int = DAY_SECONDS) -> Dat
     )
 
 
+def velocity_alerts(valid: DataFrame, max_velocity: int = 10) -> DataFrame:
+    """Transactions whose card made more than ``max_velocity`` transactions in the 24 hours up to them."""
+    return rolling_velocity(valid).filter(F.col("n_24h") > max_velocity).select(
+        "id", "card_id", "ts", F.col("n_24h").alias("velocity")
+    )
+
+
 def amount_variability(valid: DataFrame) -> DataFrame:
     """Per card: transactions, rounded mean amount and sample standard deviation (NULL for one row)."""
     return valid.groupBy("card_id").agg(

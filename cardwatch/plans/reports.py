@@ -118,6 +118,11 @@ def repeated_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.repeated_errors(inputs.valid(spark, data_dir, "card_id", "errors", "has_error"))
 
 
+def error_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each individual error name among failed transactions."""
+    return errors.error_type_share(inputs.valid(spark, data_dir, "errors", "has_error"))
+
+
 def compromised_card_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dark-web cards still making valid transactions."""
     return errors.compromised_card_count(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"), inputs.cards(spark, data_dir))
@@ -133,6 +138,11 @@ def rolling_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.rolling_velocity(inputs.valid(spark, data_dir, "card_id", "ts", "amount_value"))
 
 
+def velocity_alerts(spark: SparkSession, data_dir: str, max_velocity: int = 10) -> DataFrame:
+    """Transactions that take their card above ``max_velocity`` transactions in the trailing 24 hours."""
+    return behaviour.velocity_alerts(inputs.valid(spark, data_dir, "card_id", "ts", "amount_value"), max_velocity)
+
+
 def amount_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card, mean and standard deviation of amounts."""
     return behaviour.amount_variability(inputs.valid(spark, data_dir, "card_id", "amount_value"))

@@ -8,7 +8,7 @@ from tests.compare import duck, normalised
 
 MODULES = (detection, reports, profiling, ingestion, run)
 # Reference SQL of results computed by other entry points (tested elsewhere).
-OTHER_ENTRY_POINTS = {"velocity_alerts"}
+OTHER_ENTRY_POINTS: set[str] = set()
 
 
 def job(name):
