@@ -60,14 +60,14 @@ def top_risk_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card with indicators is ``Suspect`` (a flagged day) or ``Normal``."""
-    valid = inputs.valid(spark, data_dir, *inputs.DAILY_INPUT)
+    valid = inputs.valid_once(spark, data_dir, "card-cohorts", *inputs.DAILY_INPUT)
     flagged = rules.suspicious_days(indicators.daily_card_indicators(valid))
     return cohorts.card_cohorts(indicators.card_indicators(valid), flagged)
 
 
 def cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspect against normal cards: activity, amount, cities and the owner's score, age and income."""
-    valid = inputs.valid(spark, data_dir, *inputs.DAILY_INPUT)
+    valid = inputs.valid_once(spark, data_dir, "cohort-comparison", *inputs.DAILY_INPUT)
     lifetime = indicators.card_indicators(valid)
     flagged = rules.suspicious_days(indicators.daily_card_indicators(valid))
     return cohorts.cohort_comparison(

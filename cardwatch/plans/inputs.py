@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import enrich as enrich_ops
 from cardwatch.operators import indicators, ingest, rules, scoring
+from cardwatch.plans.settings import materialize
 from cardwatch.sources import tables
 from cardwatch.sources.tables import read_table
 
@@ -21,6 +22,11 @@ def valid(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return ingest.valid_transactions(raw_transactions(spark, data_dir), list(columns) or None)
 
 
+def valid_once(spark: SparkSession, data_dir: str, purpose: str, *columns: str) -> DataFrame:
+    """Valid transactions written once, for jobs that read them in several branches."""
+    return materialize(spark, valid(spark, data_dir, *columns), purpose)
+
+
 def cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.clean_cards(read_table(spark, data_dir, tables.CARDS))
 

@@ -155,14 +155,14 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant, error share and share of transactions on flagged card-days."""
-    valid = inputs.valid(spark, data_dir, "merchant_id", *inputs.DAILY_INPUT)
+    valid = inputs.valid_once(spark, data_dir, "merchant-risk", "merchant_id", *inputs.DAILY_INPUT)
     flagged = rules.suspicious_days(indicators.daily_card_indicators(valid))
     return behaviour.merchant_risk(valid, flagged)
 
 
 def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven behavioural indicators of every card."""
-    return behaviour.card_features(inputs.valid(spark, data_dir))
+    return behaviour.card_features(inputs.valid_once(spark, data_dir, "card-features"))
 
 
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,4 +177,5 @@ def risky_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_category_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """First purchases of clients in a merchant code, after ten earlier purchases."""
-    return behaviour.new_category_purchases(inputs.valid(spark, data_dir, "card_id", "ts", "txn_date", "mcc"), inputs.cards(spark, data_dir))
+    valid = inputs.valid_once(spark, data_dir, "new-categories", "card_id", "ts", "txn_date", "mcc")
+    return behaviour.new_category_purchases(valid, inputs.cards(spark, data_dir))

@@ -8,7 +8,7 @@ temporary folder, since there driver and executors share one machine.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RESULTS_CONF = "cardwatch.results.dir"
 
@@ -37,3 +37,16 @@ def results_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint folder, for one run's state."""
     return f"{checkpoint_dir(spark)}/cardwatch-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and return it read back.
+
+    For jobs that read one intermediate result in several branches: each
+    branch then scans only the columns it needs from the written files instead
+    of recomputing the shuffles behind them, and the lineage is cut, so a lost
+    executor costs a re-read rather than a recomputation.
+    """
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
