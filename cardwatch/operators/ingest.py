@@ -135,6 +135,16 @@ def mcc_dictionary(codes: DataFrame) -> DataFrame:
     ).filter(F.col("mcc_code").isNotNull())
 
 
+def mcc_dictionary_from_wide(wide: DataFrame) -> DataFrame:
+    """Codes and labels from a wide row with one column per code (a JSON object read by Spark's JSON reader).
+
+    Every column becomes one (code, label) row; codes that are not whole
+    numbers are dropped as in :func:`mcc_dictionary`.
+    """
+    pairs = wide.unpivot([], wide.columns, "mcc_code", "merchant_category")
+    return mcc_dictionary(pairs.filter(F.col("merchant_category").isNotNull()))
+
+
 def mcc_dictionary_from_json(documents: DataFrame, text_col: str = "value") -> DataFrame:
     """Codes and labels from whole-text JSON documents, each one object of code -> label.
 

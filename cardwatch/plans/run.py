@@ -103,11 +103,5 @@ def fraud_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         folder,
         "cohort_comparison",
     )
-    n_raw = raw.agg(F.count(F.lit(1)).alias("n_raw"))
-    n_valid = valid.agg(F.count(F.lit(1)).alias("n_valid"))
-    n_days = written["risk_scores"].agg(F.count(F.lit(1)).alias("n_card_days"))
-    n_flagged = flagged.agg(
-        F.count(F.lit(1)).alias("n_flagged_days"), F.count_distinct("card_id").alias("n_flagged_cards")
-    )
-    n_compromised = errors.compromised_card_count(valid, cards).select(F.col("n_cards").alias("n_compromised"))
-    return n_raw.crossJoin(n_valid).crossJoin(n_days).crossJoin(n_flagged).crossJoin(n_compromised)
+    compromised = errors.compromised_card_count(valid, cards)
+    return cohorts.run_summary(raw, valid, written["risk_scores"], flagged, compromised)

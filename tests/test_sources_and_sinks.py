@@ -66,3 +66,14 @@ def test_full_run_summary(spark, sf0001, scratch):
     assert sorted(r.cohort for r in comparison.collect()) == ["Normal", "Suspect"]
     assert spark.read.parquet(f"{scratch}/profile_quality_issues.parquet").count() == 3
     assert spark.read.parquet(f"{scratch}/rejected_transactions.parquet").filter(F.col("amount_value") > 0).count() == 0
+
+
+def test_wide_dictionary_row(spark, scratch):
+    from cardwatch.operators.ingest import mcc_dictionary_from_wide
+
+    path = f"{scratch}/wide.json"
+    with open(path, "w") as f:
+        f.write('{\n  "5411": "Grocery",\n  "abc": "Not a code",\n  "3722": "Rail",\n  "4112": "Rail"\n}\n')
+    wide = spark.read.option("multiLine", True).json(path)
+    got = sorted((r.mcc_code, r.merchant_category) for r in mcc_dictionary_from_wide(wide).collect())
+    assert got == [(3722, "Rail"), (4112, "Rail"), (5411, "Grocery")]
