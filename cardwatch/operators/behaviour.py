@@ -21,30 +21,77 @@ def wall_clock_seconds(ts: Column) -> Column:
     )
 
 
-def rolling_velocity(valid: DataFrame, window_seconds: int = DAY_SECONDS) -> DataFrame:
+def rolling_velocity(valid: DataFrame, window_seconds: int = DAY_SECONDS, slot_seconds: int = 60) -> DataFrame:
     """Per dated transaction: the card's transactions and exact amount in ``[ts - window, ts]``.
 
     Both ends are included, and so are other transactions at the same instant.
-    The window is computed per (card, time bucket of one window length): a row
-    is placed in its own bucket and copied, as context only, into the next one,
-    so each trailing window lies inside one bucket.  A busy card is thus split
-    by time into many tasks, at the cost of shuffling every row twice.
+    Time is cut into slots (one minute by default).  For a transaction in slot
+    ``j`` the window covers the whole slots ``j-k+1 .. j-1`` (``k`` slots per
+    window), the part of slot ``j`` up to it and the part of slot ``j-k`` from
+    ``ts - window`` on:
+
+    * whole slots: a per-(card, slot) aggregate summed by a range window over
+      slot numbers, at most one row per card and active minute;
+    * the two partial slots: a window per (card, slot) in which every
+      transaction also appears once, shifted forward by one window length, as
+      context for slot ``j+k``.
+
+    No task ever holds more than one card's single slot of transactions, so a
+    card with a huge share of all rows is spread by time.
     """
+    if window_seconds % slot_seconds:
+        raise ValueError("window_seconds must be a multiple of slot_seconds")
+    k = window_seconds // slot_seconds
+    secs = wall_clock_seconds(F.col("ts"))
     dated = valid.filter(F.col("ts").isNotNull()).select(
-        "id", "card_id", "ts", "amount_value", wall_clock_seconds(F.col("ts")).alias("_secs")
+        "id", "card_id", "ts", "amount_value", secs.alias("_secs"), F.floor(secs / slot_seconds).cast("long").alias("_slot")
     )
-    bucket = F.floor(F.col("_secs") / window_seconds).cast("long")
-    own = dated.withColumn("_bucket", bucket).withColumn("_own", F.lit(True))
-    context = dated.withColumn("_bucket", bucket + 1).withColumn("_own", F.lit(False))
-    frame = (
-        Window.partitionBy("card_id", "_bucket").orderBy("_secs").rangeBetween(-window_seconds, Window.currentRow)
+    per_slot = dated.groupBy("card_id", "_slot").agg(
+        F.count(F.lit(1)).alias("_slot_n"), F.sum("amount_value").alias("_slot_amount")
     )
-    return (
+    whole = Window.partitionBy("card_id").orderBy("_slot").rangeBetween(-(k - 1), -1)
+    whole_slots = per_slot.select(
+        "card_id",
+        "_slot",
+        F.coalesce(F.sum("_slot_n").over(whole), F.lit(0)).alias("_whole_n"),
+        F.coalesce(F.sum("_slot_amount").over(whole), F.lit(0)).alias("_whole_amount"),
+    )
+    own = dated.withColumn("_own", F.lit(1))
+    context = dated.select(
+        "id",
+        "card_id",
+        "ts",
+        "amount_value",
+        (F.col("_secs") + window_seconds).alias("_secs"),
+        (F.col("_slot") + k).alias("_slot"),
+        F.lit(0).alias("_own"),
+    )
+    slot_order = Window.partitionBy("card_id", "_slot").orderBy("_secs")
+    up_to_now = slot_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    from_start = slot_order.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    own_amount = F.when(F.col("_own") == 1, F.col("amount_value"))
+    context_amount = F.when(F.col("_own") == 0, F.col("amount_value"))
+    partial = (
         own.unionByName(context)
-        .withColumn("n_24h", F.count(F.lit(1)).over(frame))
-        .withColumn("amount_24h", F.sum("amount_value").over(frame).cast("decimal(18,2)"))
-        .filter(F.col("_own"))
-        .select("id", "card_id", "ts", "n_24h", "amount_24h")
+        .select(
+            "id",
+            "card_id",
+            "ts",
+            "_slot",
+            "_own",
+            F.sum("_own").over(up_to_now).alias("_now_n"),
+            F.coalesce(F.sum(own_amount).over(up_to_now), F.lit(0)).alias("_now_amount"),
+            F.sum(1 - F.col("_own")).over(from_start).alias("_start_n"),
+            F.coalesce(F.sum(context_amount).over(from_start), F.lit(0)).alias("_start_amount"),
+        )
+        .filter(F.col("_own") == 1)
+    )
+    return partial.join(whole_slots, ["card_id", "_slot"], "inner").select(
+        "id",
+        "card_id",
+        "ts",
+        (F.col("_now_n") + F.col("_start_n") + F.col("_whole_n")).cast("long").alias("n_24h"),
+        (F.col("_now_amount") + F.col("_start_amount") + F.col("_whole_amount")).cast("decimal(18,2)").alias("amount_24h"),
     )
 
 

@@ -69,3 +69,21 @@ def test_null_join_keys_spread_and_never_match(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_rolling_velocity_window_edges(spark):
+    times = [
+        "2023-03-01 10:00:00",  # exactly 24 hours before the last two
+        "2023-03-01 09:59:59",  # one second too early for them
+        "2023-03-01 23:59:59",
+        "2023-03-02 00:00:00",
+        "2023-03-02 10:00:00",
+        "2023-03-02 10:00:00",  # same instant
+    ]
+    rows = [txn(i, t, 5, f"${i + 1}.00") for i, t in enumerate(times)]
+    got = {r.id: (r.n_24h, r.amount_24h) for r in rolling_velocity(ingest.valid_transactions(transactions(spark, rows))).collect()}
+    assert got[1] == (1, Decimal("2.00"))
+    assert got[0] == (2, Decimal("3.00"))
+    assert got[2] == (3, Decimal("6.00"))
+    assert got[3] == (4, Decimal("10.00"))
+    assert got[4] == got[5] == (5, Decimal("19.00"))
