@@ -266,19 +266,21 @@ def new_category_purchases(valid: DataFrame, cards: DataFrame, min_history: int
 
     Per client, transactions of all its cards are ordered by time, then id.
     The first transaction per (client, code) is an aggregate; its number of
-    earlier transactions is its position in the client's order, computed
-    without gathering a client into one task.
+    earlier transactions is its position in the client's order, numbered
+    within (client, minute) slices plus the counts of earlier slices, so no
+    task holds more than one client's single minute.
     """
     owners = cards.filter(F.col("client_id").isNotNull()).select("card_id", "client_id")
+    minute = F.floor(wall_clock_seconds(F.col("ts")) / 60).cast("long")
     base = (
         valid.filter(F.col("ts").isNotNull() & F.col("mcc").isNotNull())
-        .select("id", "card_id", "ts", "txn_date", "mcc")
+        .select("id", "card_id", "ts", "mcc", minute.alias("_minute"))
         .join(owners, "card_id", "inner")
     )
     firsts = base.groupBy("client_id", "mcc").agg(F.min(F.struct("ts", "id")).alias("_first")).select(
         F.col("_first.id").alias("id")
     )
-    positioned = position_in_group(base, "client_id", "txn_date", ["ts", "id"])
+    positioned = position_in_group(base, "client_id", "_minute", ["ts", "id"])
     return (
         positioned.join(firsts, "id", "left_semi")
         .withColumn("n_prior", (F.col("position") - 1).cast("long"))

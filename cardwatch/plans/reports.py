@@ -177,5 +177,5 @@ def risky_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_category_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """First purchases of clients in a merchant code, after ten earlier purchases."""
-    valid = inputs.valid_once(spark, data_dir, "new-categories", "card_id", "ts", "txn_date", "mcc")
+    valid = inputs.valid_once(spark, data_dir, "new-categories", "card_id", "ts", "mcc")
     return behaviour.new_category_purchases(valid, inputs.cards(spark, data_dir))
