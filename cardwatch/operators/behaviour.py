@@ -66,11 +66,21 @@ def rolling_velocity(valid: DataFrame, window_seconds: int = DAY_SECONDS, slot_s
         (F.col("_slot") + k).alias("_slot"),
         F.lit(0).alias("_own"),
     )
-    slot_order = Window.partitionBy("card_id", "_slot").orderBy("_secs")
+    # Context rows at or after the current time = all context rows of the slot,
+    # minus those up to it, plus those at exactly its time.  These frames are
+    # all computed in one pass; a frame running to the end of the slot would
+    # be re-aggregated for every row.
+    slot = Window.partitionBy("card_id", "_slot")
+    slot_order = slot.orderBy("_secs")
     up_to_now = slot_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    from_start = slot_order.rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    own_amount = F.when(F.col("_own") == 1, F.col("amount_value"))
-    context_amount = F.when(F.col("_own") == 0, F.col("amount_value"))
+    same_time = slot_order.rangeBetween(Window.currentRow, Window.currentRow)
+    own_amount = F.when(F.col("_own") == 1, F.col("amount_value")).otherwise(F.lit(0))
+    context_n = 1 - F.col("_own")
+    context_amount = F.when(F.col("_own") == 0, F.col("amount_value")).otherwise(F.lit(0))
+
+    def from_now(col):
+        return F.sum(col).over(slot) - F.sum(col).over(up_to_now) + F.sum(col).over(same_time)
+
     partial = (
         own.unionByName(context)
         .select(
@@ -80,9 +90,9 @@ def rolling_velocity(valid: DataFrame, window_seconds: int = DAY_SECONDS, slot_s
             "_slot",
             "_own",
             F.sum("_own").over(up_to_now).alias("_now_n"),
-            F.coalesce(F.sum(own_amount).over(up_to_now), F.lit(0)).alias("_now_amount"),
-            F.sum(1 - F.col("_own")).over(from_start).alias("_start_n"),
-            F.coalesce(F.sum(context_amount).over(from_start), F.lit(0)).alias("_start_amount"),
+            F.sum(own_amount).over(up_to_now).alias("_now_amount"),
+            from_now(context_n).alias("_start_n"),
+            from_now(context_amount).alias("_start_amount"),
         )
         .filter(F.col("_own") == 1)
     )
