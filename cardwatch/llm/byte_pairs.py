@@ -16,6 +16,8 @@ from functools import cache
 import numpy as np
 import regex
 
+from cardwatch.llm.texts import run_hashes
+
 NO_PAIR = np.int32(2**31 - 1)
 
 # Classes of characters that the split of byte-level vocabularies tells apart, and the mark between two texts.
@@ -196,7 +198,7 @@ class TextEncoder:
         chars, special, owner = self._flatten(texts)
         starts = piece_starts(chars)
         lengths = np.diff(np.r_[starts, len(chars)])
-        hashes = _piece_hashes(chars, starts, lengths)
+        hashes = run_hashes(chars, starts, lengths)
         marks = chars[starts] == MARK
         unique, sample, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.hashes, unique)
@@ -228,17 +230,3 @@ class TextEncoder:
         ids = self.ids[np.repeat(first - place, count) + np.arange(count.sum())]
         ids[place[marks][special >= 0]] = special[special >= 0]
         return ids, np.bincount(owner, count, len(texts)).astype(np.int64)
-
-
-# Odd multipliers of the pre-token hash: one per character, one per place within the pre-token.
-_CHARACTER, _PLACE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-
-
-def _piece_hashes(chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    place = np.arange(len(chars), dtype=np.uint32) - np.repeat(starts.astype(np.uint32), lengths)
-    mixed = (chars + place * np.uint32(0x1000193)).astype(np.uint64) * _CHARACTER
-    mixed ^= mixed >> np.uint64(29)
-    mixed *= _PLACE
-    mixed ^= mixed >> np.uint64(32)
-    total = np.add.reduceat(mixed, starts)
-    return total * _CHARACTER ^ lengths.astype(np.uint64)

@@ -14,24 +14,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.texts import map_texts, read_corpus_table
+from cardwatch.llm.texts import map_texts, read_corpus_table, words_of
 
 WINDOW = 10
 # Bytes of benchmark text that travel with a task; a larger benchmark is searched block by block.
 BLOCK_BYTES = 32 << 20
 SAMPLED = 8
 
-# Words are runs of digits, letters and non-ASCII characters; A-Z reads as a-z and all other bytes as blanks.
-_FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-
 # Symbols of the index: its end, the gap between stretches, then the words of the phrases.
 END, GAP, FIRST_WORD = 0, 1, 2
 
 
-def words_of(text: str) -> list[bytes]:
-    return text.encode().translate(_FOLD).split()
-
-
 class WaveletMatrix:
     """Ranks of symbols in a sequence: how often a symbol occurs before a place."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -91,3 +92,25 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/corpus-{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Odd multipliers of the hash below.
+_SYMBOL, _PLACE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+
+
+def run_hashes(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the runs that follow one another in ``symbols`` (characters or bytes)."""
+    place = np.arange(len(symbols), dtype=np.uint32) - np.repeat(starts.astype(np.uint32), lengths)
+    mixed = (symbols + place * np.uint32(0x1000193)).astype(np.uint64) * _SYMBOL
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= _PLACE
+    mixed ^= mixed >> np.uint64(32)
+    return np.add.reduceat(mixed, starts) * _SYMBOL ^ lengths.astype(np.uint64)
+
+
+# Words are runs of digits, letters and non-ASCII characters; A-Z reads as a-z and all other bytes as blanks.
+FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+
+
+def words_of(text: str) -> list[bytes]:
+    return text.encode().translate(FOLD).split()
