@@ -8,13 +8,14 @@ backwards at once, and sampled suffix positions tell where they occur.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import chain, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.texts import map_texts, read_corpus_table, words_of
+from cardwatch.llm.texts import filter_texts, map_texts, read_corpus_table, words_of
 
 WINDOW = 10
 # Bytes of benchmark text that travel with a task; a larger benchmark is searched block by block.
@@ -140,22 +141,28 @@ class Phrases:
         return phrase, kept[np.searchsorted(slots, place)]
 
 
+    def find_in(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Number of words of each text, and for each occurrence its text, its phrase and its first word."""
+        words = [words_of(t) for t in texts]
+        counts = np.array([len(w) for w in words])
+        # One place more per text keeps phrases from crossing into the next one.
+        with_gaps = chain.from_iterable(chain(w, (None,)) for w in words)
+        ids = np.fromiter(map(self.words.get, with_gaps, repeat(0)), np.int64, counts.sum() + len(words))
+        first = np.cumsum(counts + 1) - counts - 1
+        phrase, place = self.find(ids)
+        text = np.searchsorted(first, place, side="right") - 1
+        return counts, text, phrase, place - first[text]
+
+
 def _search(docs: DataFrame, phrases: Phrases, last: bool) -> DataFrame:
     """Add the phrases of one block to the ``spans`` and ``items`` found so far; the last search drops the text."""
 
     def make():
         def search(doc_ids, known_spans, known_items, texts):
-            words = [words_of(t) for t in texts]
-            counts = np.array([len(w) for w in words])
-            # One place more per document keeps phrases from crossing into the next one.
-            with_gaps = chain.from_iterable(chain(w, (None,)) for w in words)
-            ids = np.fromiter(map(phrases.words.get, with_gaps, repeat(0)), np.int64, counts.sum() + len(words))
-            first = np.cumsum(counts + 1) - counts - 1
-            phrase, place = phrases.find(ids)
-            doc = np.searchsorted(first, place, side="right") - 1
+            counts, doc, phrase, word = phrases.find_in(texts)
             spans = [list(zip(s[::2], s[1::2], strict=True)) for s in known_spans]
             items = [set(i) for i in known_items]
-            for d, p, start in zip(doc.tolist(), phrase.tolist(), (place - first[doc]).tolist(), strict=True):
+            for d, p, start in zip(doc.tolist(), phrase.tolist(), word.tolist(), strict=True):
                 items[d].update(phrases.owners[p])
                 spans[d].append((start, start + int(phrases.lengths[p])))
             found = doc_ids, counts, [merge_spans(s) for s in spans], [sorted(i) for i in items]
@@ -205,6 +212,20 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     return _search(found, phrases, last=True)
 
 
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows, with all their columns, in whose text no test phrase occurs."""
+
+    def free_of(phrases: Phrases):
+        def free(texts):
+            return ~np.isin(np.arange(len(texts)), phrases.find_in(texts)[1])
+
+        return free
+
+    for phrases in benchmark_blocks(benchmark, window):
+        docs = filter_texts(docs, partial(free_of, phrases))
+    return docs
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many of its words quote the benchmark and which items they come from."""
     found = find_benchmark_passages(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark"))

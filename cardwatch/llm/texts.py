@@ -55,6 +55,21 @@ def map_texts(docs: DataFrame, columns: list[str], make: Callable[[], Callable],
     return selected.mapInArrow(run, schema)
 
 
+def filter_texts(docs: DataFrame, make: Callable[[], Callable]) -> DataFrame:
+    """Keep the rows, with all their columns, for whose ``text`` the function that ``make`` returns says so.
+
+    The function takes a list of texts (null reads as empty) and returns an array of booleans.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keeps = None
+        for part in slices(batches):
+            keeps = keeps or make()
+            yield part.filter(pa.array(keeps([t or "" for t in part.column("text").to_pylist()]), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def to_batches(columns: Iterable, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     arrays = [pa.array(c, type=f.type) for c, f in zip(columns, schema, strict=True)]
     for start in range(0, len(arrays[0]), 50_000):

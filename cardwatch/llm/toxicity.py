@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.labelled import held_out, labelled_sample
-from cardwatch.llm.texts import map_texts, read_corpus_table
+from cardwatch.llm.texts import filter_texts, map_texts, read_corpus_table
 
 ORDERS = (3, 4, 5, 6)
 # The fit looks at this many labelled texts at most and keeps this many n-grams.
@@ -136,6 +136,11 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(docs, ["doc_id", "text"], make, "doc_id long, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows, with all their columns, that are not predicted to be toxic."""
+    return filter_texts(docs, lambda: lambda texts: model.score(texts) < TOXIC_FROM)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on labelled documents; every third one by the checksum of its id stays out, for measuring."""
     texts, toxic = labelled_sample(docs, labels.where(~held_out(F.col("doc_id"), 3, 1)), "toxic", SAMPLE)
