@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 # The one accepted shape of a transaction time.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_timestamp(col: Column) -> Column:

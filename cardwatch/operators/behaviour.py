@@ -227,15 +227,18 @@ def card_features(valid: DataFrame, night_hours: tuple[int, int] = (2, 6)) -> Da
 
 @dataclass(frozen=True)
 class TierLimits:
-    """An indicator fires when the card's value is strictly above its limit."""
-
-    max_24h_txn: int = 10
-    n_cities: int = 30
-    error_pct: float = 20.0
-    stddev_amount: float = 500.0
-    night_pct: float = 5.0
-    longest_streak: int = 30
-    merchant_score: float = 5.0
+    """An indicator fires when the card's value is strictly above its limit.
+
+    By default about one active card in five exceeds each limit.
+    """
+
+    max_24h_txn: int = 5
+    n_cities: int = 45
+    error_pct: float = 3.5
+    stddev_amount: float = 120.0
+    night_pct: float = 3.0
+    longest_streak: int = 5
+    merchant_score: float = 2.7
 
 
 def risk_tiers(features: DataFrame, limits: TierLimits = TierLimits()) -> DataFrame:

@@ -74,16 +74,15 @@ def valid_transactions(raw: DataFrame, columns: list[str] | None = None) -> Data
         raise ValueError(f"not a valid-transaction column: {sorted(unknown)}")
     base = []
     for c in wanted:
-        source = "ts" if c in TIME_FIELDS else "errors" if c == "has_error" else c
+        source = "ts" if c in TIME_FIELDS else c
         if source not in base:
             base.append(source)
-    exprs = {"ts": parse_timestamp(F.col("date")).alias("ts")}
+    # The error flag is derived before the shuffle, so the error text travels only where it is asked for.
+    exprs = {"ts": parse_timestamp(F.col("date")).alias("ts"), "has_error": has_error(F.col("errors")).alias("has_error")}
     parsed = with_amount(raw).filter(F.col("amount_value") > 0).select(*[exprs.get(c, F.col(c)) for c in base])
     unique = parsed.dropDuplicates()
     if "ts" in base:
         unique = with_time_fields(unique)
-    if "has_error" in wanted:
-        unique = unique.withColumn("has_error", has_error(F.col("errors")))
     return unique.select(*wanted)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.operators import profile
 from cardwatch.plans import inputs
 from cardwatch.sources import tables
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_as_delivered, read_table
 
 
 def volumetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def volumetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the raw transactions."""
-    return profile.missing_values(read_table(spark, data_dir, tables.TRANSACTIONS))
+    return profile.missing_values(read_as_delivered(spark, data_dir, tables.TRANSACTIONS))
 
 
 def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type of every raw column and the values in it that need cleaning."""
     names = [tables.TRANSACTIONS, tables.CARDS, tables.USERS]
-    return profile.column_audit({n: read_table(spark, data_dir, n) for n in names})
+    return profile.column_audit({n: read_as_delivered(spark, data_dir, n) for n in names})
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

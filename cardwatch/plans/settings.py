@@ -29,9 +29,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def results_dir(spark: SparkSession) -> str:
-    """Folder of written result datasets: ``cardwatch.results.dir``, else under the checkpoint folder."""
-    configured = spark.conf.get(RESULTS_CONF, None)
-    return configured or f"{checkpoint_dir(spark)}/cardwatch-results"
+    """Folder of written result datasets: ``cardwatch.results.dir``, else a new one under the checkpoint folder.
+
+    A new folder for each call keeps the results of an earlier run readable.
+    """
+    return spark.conf.get(RESULTS_CONF, None) or fresh_dir(spark, "results")
+
+
+def lasting_dir(spark: SparkSession) -> str:
+    """Folder that later sessions find again: ``cardwatch.results.dir``, else the configured checkpoint folder itself."""
+    configured = spark.conf.get(RESULTS_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    return configured or checkpoint_dir(spark)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

@@ -1,10 +1,12 @@
 """Round trips through the CSV and JSON readers and the Parquet sink."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.plans import ingestion, run
+from cardwatch.plans import detection, ingestion, run
 from cardwatch.plans.reference_sql import reference_sql
 from cardwatch.sources.files import read_csv
+from cardwatch.sources.sinks import write_dataset
 from cardwatch.sources.schemas import TRANSACTIONS
 from cardwatch.sources.tables import read_table
 from tests.compare import duck, normalised
@@ -22,6 +24,33 @@ def test_csv_is_read_by_header_name(spark, scratch):
     assert read_csv(spark, path, TRANSACTIONS).columns == TRANSACTIONS.fieldNames()
 
 
+def test_csv_files_with_other_headers_and_doubled_quotes(spark, scratch):
+    # Made-up rows: two files that order their columns differently, one with quotes and commas inside a field.
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.write('id,card_id,merchant_id,merchant_city,mcc,errors\n1,10,20,"The ""Old"", Town",5411,"Bad PIN,Bad CVV"\n')
+    with open(f"{scratch}/b.csv", "w") as file:
+        file.write("merchant_id,extra,id,card_id,mcc\n21,x,2,11,5812\n")
+    got = {r.id: r for r in read_csv(spark, scratch, TRANSACTIONS).collect()}
+    assert (got[1].card_id, got[1].merchant_id, got[1].merchant_city, got[1].mcc, got[1].errors) == (10, 20, 'The "Old", Town', 5411, "Bad PIN,Bad CVV")
+    assert (got[2].card_id, got[2].merchant_id, got[2].mcc, got[2].errors) == (11, 21, 5812, None)
+
+
+def test_a_failed_overwrite_keeps_the_old_dataset(spark, scratch):
+    path = write_dataset(spark.range(3).toDF("n"), scratch, "numbers")
+    with pytest.raises(Exception, match="no luck"):
+        write_dataset(spark.range(3).select(F.raise_error(F.lit("no luck")).cast("long").alias("n")), scratch, "numbers")
+    assert spark.read.parquet(path).count() == 3
+    write_dataset(spark.range(5).toDF("n"), scratch, "numbers")
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_results_of_two_folders_stay_readable(spark, sf0001, data_root):
+    first = detection.detect_suspicious_days(spark, sf0001)
+    rows = first.count()
+    detection.detect_suspicious_days(spark, f"{data_root}/odd")
+    assert first.count() == rows
+
+
 def test_csv_ingest_equals_parquet_ingest(spark, sf0001, scratch):
     export = f"{scratch}/csv"
     read_table(spark, sf0001, "transactions_data").write.option("header", True).csv(export)
