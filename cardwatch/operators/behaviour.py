@@ -112,6 +112,15 @@ def velocity_alerts(valid: DataFrame, max_velocity: int = 10) -> DataFrame:
     )
 
 
+def velocity_alert_summary(valid: DataFrame, max_velocity: int = 10) -> DataFrame:
+    """Per card with any :func:`velocity_alerts`: how many there were, and the times of the first and the last."""
+    return (
+        velocity_alerts(valid, max_velocity)
+        .groupBy("card_id")
+        .agg(F.count(F.lit(1)).alias("n_alerts"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    )
+
+
 def amount_variability(valid: DataFrame) -> DataFrame:
     """Per card: transactions, rounded mean amount and sample standard deviation (NULL for one row)."""
     return valid.groupBy("card_id").agg(

@@ -52,3 +52,18 @@ def card_indicators(valid: DataFrame) -> DataFrame:
         F.count_distinct("merchant_city").alias("n_cities"),
         F.count_distinct("txn_date").alias("n_active_days"),
     )
+
+
+def merchant_city_spread(valid: DataFrame) -> DataFrame:
+    """Per card-day, transactions and distinct cities, online and physical apart.
+
+    Many physical cities in a day point to a shared or copied card, many
+    online purchases do not.  A transaction without a city is neither.
+    """
+    online, physical = F.col("merchant_city") == "ONLINE", F.col("merchant_city") != "ONLINE"
+    return valid.groupBy("card_id", "txn_date").agg(
+        F.count_if(online).alias("n_online_txn"),
+        F.count_if(physical).alias("n_physical_txn"),
+        F.count_distinct(F.when(online, F.col("merchant_city"))).alias("n_online_cities"),
+        F.count_distinct(F.when(physical, F.col("merchant_city"))).alias("n_physical_cities"),
+    )

@@ -1,9 +1,14 @@
 """Reports over valid transactions: amounts, time, categories, segments, errors and behaviour."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.operators import amounts, behaviour, categories, errors, indicators, rules, timing
 from cardwatch.plans import inputs
+from cardwatch.plans.settings import materialize
+
+# Columns behind the seven behavioural indicators of a card.
+FEATURE_INPUT = ("card_id", "merchant_id", "merchant_city", "amount_value", "ts", "txn_date", "hour", "has_error")
 
 
 def amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +148,16 @@ def velocity_alerts(spark: SparkSession, data_dir: str, max_velocity: int = 10)
     return behaviour.velocity_alerts(inputs.valid(spark, data_dir, "card_id", "ts", "amount_value"), max_velocity)
 
 
+def velocity_alert_summary(spark: SparkSession, data_dir: str, max_velocity: int = 10) -> DataFrame:
+    """Per card, how often it went over the 24-hour limit, and when first and last."""
+    return behaviour.velocity_alert_summary(inputs.valid(spark, data_dir, "card_id", "ts", "amount_value"), max_velocity)
+
+
+def merchant_city_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card-day, online and physical transactions and cities, to tell travel from card sharing."""
+    return indicators.merchant_city_spread(inputs.valid(spark, data_dir, "card_id", "txn_date", "merchant_city"))
+
+
 def amount_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card, mean and standard deviation of amounts."""
     return behaviour.amount_variability(inputs.valid(spark, data_dir, "card_id", "amount_value"))
@@ -162,7 +177,16 @@ def merchant_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven behavioural indicators of every card."""
-    return behaviour.card_features(inputs.valid_once(spark, data_dir, "card-features"))
+    return behaviour.card_features(inputs.valid_once(spark, data_dir, "card-features", *FEATURE_INPUT))
+
+
+def card_features_before(spark: SparkSession, data_dir: str, cutoff: str = "2023-10-01 00:00:00") -> DataFrame:
+    """The seven indicators from transactions before ``cutoff`` alone, so that a model never learns from the period it predicts.
+
+    Transactions without a time are left out, since nobody knows on which side of the cut-off they lie.
+    """
+    known = inputs.valid(spark, data_dir, *FEATURE_INPUT).filter(F.col("ts") < F.lit(cutoff).cast("timestamp_ntz"))
+    return behaviour.card_features(materialize(spark, known, "card-features-before"))
 
 
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
