@@ -57,6 +57,11 @@ def valid_amount(amount_value: Column) -> Column:
 TIME_FIELDS = ("txn_date", "hour", "weekday", "month", "day_of_month")
 
 
+def refunds(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Money given back: one row per id with a negative parsed amount, in the columns of :func:`valid_transactions`."""
+    return _parsed_once(raw, F.col("amount_value") < 0, columns)
+
+
 def valid_transactions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Purchases every later job reads: one row per id with a positive parsed amount.
 
@@ -68,6 +73,10 @@ def valid_transactions(raw: DataFrame, columns: list[str] | None = None) -> Data
     alone needs a sort-based aggregate of the text columns.  Invalid amounts
     are filtered before the shuffle.
     """
+    return _parsed_once(raw, F.col("amount_value") > 0, columns)
+
+
+def _parsed_once(raw: DataFrame, wanted_amount: Column, columns: list[str] | None) -> DataFrame:
     wanted = VALID_COLUMNS if columns is None else ["id"] + [c for c in VALID_COLUMNS if c in columns and c != "id"]
     unknown = set(columns or []) - set(VALID_COLUMNS)
     if unknown:
@@ -79,7 +88,7 @@ def valid_transactions(raw: DataFrame, columns: list[str] | None = None) -> Data
             base.append(source)
     # The error flag is derived before the shuffle, so the error text travels only where it is asked for.
     exprs = {"ts": parse_timestamp(F.col("date")).alias("ts"), "has_error": has_error(F.col("errors")).alias("has_error")}
-    parsed = with_amount(raw).filter(F.col("amount_value") > 0).select(*[exprs.get(c, F.col(c)) for c in base])
+    parsed = with_amount(raw).filter(wanted_amount).select(*[exprs.get(c, F.col(c)) for c in base])
     unique = parsed.dropDuplicates()
     if "ts" in base:
         unique = with_time_fields(unique)
