@@ -1,10 +1,13 @@
 """Profiling jobs over the raw tables of a data folder, nothing filtered."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import profile
 from cardwatch.plans import inputs
 from cardwatch.sources import tables
+from cardwatch.sources.files import read_csv_text
 from cardwatch.sources.tables import read_as_delivered, read_table
 
 
@@ -46,3 +49,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids delivered more than once, and whether the copies agree."""
     return profile.duplicate_transactions(read_table(spark, data_dir, tables.TRANSACTIONS))
+
+
+def file_type_audit(spark: SparkSession, csv_paths: dict[str, str]) -> DataFrame:
+    """What the values of raw CSV exports really are, by table and column, to find columns that a declared schema would misread."""
+    audits = [profile.found_types(name, read_csv_text(spark, path, line_breaks=True)) for name, path in csv_paths.items()]
+    return reduce(DataFrame.unionByName, audits)

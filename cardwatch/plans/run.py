@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cohorts, enrich, errors, indicators, ingest, profile, rules, scoring
-from cardwatch.plans import inputs
+from cardwatch.plans import detection, inputs, reports
 from cardwatch.plans.settings import results_dir
 from cardwatch.sources import tables
+from cardwatch.sources.files import read_csv, read_json_document
+from cardwatch.sources.schemas import SCHEMAS
 from cardwatch.sources.sinks import write_dataset
 from cardwatch.sources.tables import read_table
 
@@ -74,17 +76,13 @@ def write_results(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _row_counts(spark, written)
 
 
-def fraud_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def analyse(spark: SparkSession, raw: DataFrame, cards_raw: DataFrame, users_raw: DataFrame, mcc: DataFrame, folder: str) -> DataFrame:
     """Profile, ingest, enrich, detect, score, write and compare; return a one-row summary.
 
     Profiles and the cohort comparison are written next to the four result
     datasets.  The summary counts come from the written datasets, so they
     describe exactly what was written.
     """
-    folder = out_dir or results_dir(spark)
-    raw = read_table(spark, data_dir, tables.TRANSACTIONS)
-    cards_raw = read_table(spark, data_dir, tables.CARDS)
-    users_raw = read_table(spark, data_dir, tables.USERS)
     write_dataset(profile.volumetry(raw, cards_raw, users_raw), folder, "profile_volumetry")
     write_dataset(profile.missing_values(raw), folder, "profile_missing_values")
     write_dataset(profile.quality_issues(raw), folder, "profile_quality_issues")
@@ -92,9 +90,8 @@ def fraud_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     valid_path = write_dataset(ingest.valid_transactions(raw), folder, "valid_transactions")
     write_dataset(ingest.rejected_transactions(raw), folder, "rejected_transactions")
     valid = spark.read.parquet(valid_path)
-    cards = inputs.cards(spark, data_dir)
-    users = inputs.users(spark, data_dir)
-    written = write_result_datasets(spark, valid, inputs.mcc(spark, data_dir), cards, users, folder)
+    cards, users = ingest.clean_cards(cards_raw), ingest.clean_users(users_raw)
+    written = write_result_datasets(spark, valid, mcc, cards, users, folder)
 
     flagged = written["suspicious_cards"]
     lifetime = written["indicators_global"]
@@ -105,3 +102,64 @@ def fraud_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     compromised = errors.compromised_card_count(valid, cards)
     return cohorts.run_summary(raw, valid, written["risk_scores"], flagged, compromised)
+
+
+def fraud_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole analysis of the tables in a data folder, with a one-row summary."""
+    raw, cards, users = (read_table(spark, data_dir, t) for t in (tables.TRANSACTIONS, tables.CARDS, tables.USERS))
+    return analyse(spark, raw, cards, users, inputs.mcc(spark, data_dir), out_dir or results_dir(spark))
+
+
+def analyse_raw_files(spark: SparkSession, csv_paths: dict[str, str], mcc_json: str, out_dir: str | None = None) -> DataFrame:
+    """The whole analysis from the raw exports alone: folders of CSV files by table name, and the categories as a JSON document.
+
+    The files are parsed once into Parquet.  The summary also counts the cards,
+    clients and categories found.
+    """
+    folder = out_dir or results_dir(spark)
+    names = (tables.TRANSACTIONS, tables.CARDS, tables.USERS)
+    paths = [write_dataset(read_csv(spark, csv_paths[n], SCHEMAS[n], line_breaks=True), folder, n) for n in names]
+    raw, cards, users = (spark.read.schema(SCHEMAS[n]).parquet(p) for n, p in zip(names, paths, strict=True))
+    mcc = ingest.mcc_dictionary_from_json(read_json_document(spark, mcc_json))
+    summary = analyse(spark, raw, cards, users, mcc, folder)
+    sizes = {"n_cards": ingest.clean_cards(cards), "n_users": users, "n_categories": mcc}
+    for name, rows in sizes.items():
+        summary = summary.crossJoin(rows.agg(F.count(F.lit(1)).alias(name)))
+    return summary
+
+
+STANDARD_REPORTS = (
+    reports.amount_stats,
+    reports.amount_median_exact,
+    reports.amount_bands,
+    reports.high_amount_share,
+    reports.hourly_volume,
+    reports.weekday_volume,
+    reports.peak_hour,
+    reports.night_share,
+    reports.top_categories,
+    reports.category_mean_amount,
+    reports.card_segment_stats,
+    reports.top_error_types,
+    reports.card_error_rate,
+    reports.client_error_rate,
+    reports.error_rate_by_credit_band,
+    reports.compromised_card_activity,
+    detection.top_suspicious_days,
+    detection.suspicious_card_summary,
+    detection.risk_distribution,
+    detection.top_risk_days,
+    detection.cohort_comparison,
+)
+
+
+def write_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the transactions once, then write every standard report from that dataset, each under its own name.
+
+    Returns the rows written per report.  A rerun replaces the reports one by
+    one; a failed write stops the job and leaves that report as it was.
+    """
+    folder = out_dir or results_dir(spark)
+    cleaned = inputs.CleanedFolder(data_dir, write_dataset(inputs.valid(spark, data_dir), folder, "valid_transactions"))
+    written = {r.__name__: spark.read.parquet(write_dataset(r(spark, cleaned), folder, r.__name__)) for r in STANDARD_REPORTS}
+    return _row_counts(spark, written).withColumnRenamed("dataset", "report")
