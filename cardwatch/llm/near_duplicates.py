@@ -165,6 +165,8 @@ def _meetings(table: pa.Table) -> tuple[np.ndarray, ...]:
 
 def _verified(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Links of each document of a cluster to others with a similar shingle set; copies of a set count each."""
+    # A repeated row brings its text twice.
+    table = table.take(np.unique(table["doc_id"].to_numpy(), return_index=True)[1])
     ids, copies, side = (table[c].to_numpy() for c in ("doc_id", "copies", "side"))
     inner = table["inner"][0].as_py()
     sets = shingle_sets(table["text"].to_pylist())
@@ -222,8 +224,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     roots = clusters.select("root").distinct()
     clusters = stored(clusters.unionByName(roots.select(F.col("root").alias("node"), "root")), "clusters").withColumnRenamed("node", "doc_id")
     sizes = stored(clusters.groupBy("root").agg(F.count("*").alias("size")), "cluster-sizes")
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"]) if False else docs.select("doc_id", "text")
-    candidates = _in_blocks(clusters, sizes, "root").join(sets.select("doc_id", "copies"), "doc_id").join(texts, "doc_id")
+    candidates = _in_blocks(clusters, sizes, "root").join(sets.select("doc_id", "copies"), "doc_id").join(docs.select("doc_id", "text"), "doc_id")
     links = stored(_map_units(candidates, _verified, "doc_id long, least long, links long"), "links")
 
     classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))

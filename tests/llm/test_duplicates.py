@@ -93,6 +93,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
             assert (rows[i].class_id, rows[i].n_links, rows[i].kept) == (min(reached), len(linked[i]), i == min(reached))
 
 
+def test_repeated_rows_count_as_copies(spark):
+    first, second = _variants(3, 1)[0], _variants(3, 1)[0] + " more"
+    docs = documents(spark, [first, second])
+    rows = near_duplicates.near_duplicates(docs.union(docs.where("doc_id = 1"))).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links, r.kept) for r in rows) == [(1, 1, 2, True), (1, 1, 2, True), (2, 1, 2, False)]
+
+
 def near_duplicates_words(text):
     from cardwatch.llm.texts import words_of
 
