@@ -90,18 +90,18 @@ def top_error_types(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
 
 def card_error_rate(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Cards with the highest error share among cards with 50+ transactions."""
-    return errors.card_error_rate(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"))
+    return errors.card_error_rate(inputs.valid(spark, data_dir, "card_id", "has_error"))
 
 
 def client_error_rate(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Clients with the highest error share among clients with 100+ transactions."""
-    return errors.client_error_rate(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"), inputs.cards(spark, data_dir))
+    return errors.client_error_rate(inputs.valid(spark, data_dir, "card_id", "has_error"), inputs.cards(spark, data_dir))
 
 
 def client_credit_errors(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Credit score and error share of every client with 50+ transactions."""
     return errors.client_credit_errors(
-        inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"), inputs.cards(spark, data_dir), inputs.users(spark, data_dir)
+        inputs.valid(spark, data_dir, "card_id", "has_error"), inputs.cards(spark, data_dir), inputs.users(spark, data_dir)
     )
 
 
@@ -112,12 +112,12 @@ def error_rate_by_credit_band(spark: SparkSession, data_dir: DataFolder) -> Data
 
 def card_error_alerts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """All active cards with more than 20% failed transactions."""
-    return errors.card_error_alerts(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"))
+    return errors.card_error_alerts(inputs.valid(spark, data_dir, "card_id", "has_error"))
 
 
 def client_error_alerts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """All active clients with more than 15% failed transactions."""
-    return errors.client_error_alerts(inputs.valid(spark, data_dir, "card_id", "amount_value", "has_error"), inputs.cards(spark, data_dir))
+    return errors.client_error_alerts(inputs.valid(spark, data_dir, "card_id", "has_error"), inputs.cards(spark, data_dir))
 
 
 def repeated_errors(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
