@@ -299,12 +299,12 @@ def new_category_purchases(valid: DataFrame, cards: DataFrame, min_history: int
         .select("id", "card_id", "ts", "mcc", minute.alias("_minute"))
         .join(owners, "card_id", "inner")
     )
-    firsts = base.groupBy("client_id", "mcc").agg(F.min(F.struct("ts", "id")).alias("_first")).select(
-        F.col("_first.id").alias("id")
+    firsts = base.groupBy("client_id", "mcc").agg(F.min(F.struct("ts", "id", "_minute")).alias("_first")).select(
+        "client_id", "_first.id", "_first._minute"
     )
-    positioned = position_in_group(base, "client_id", "_minute", ["ts", "id"])
+    positioned = position_in_group(base, "client_id", "_minute", ["ts", "id"], firsts.select("client_id", "_minute"))
     return (
-        positioned.join(firsts, "id", "left_semi")
+        positioned.join(firsts.select("id"), "id", "left_semi")
         .withColumn("n_prior", (F.col("position") - 1).cast("long"))
         .filter(F.col("n_prior") >= min_history)
         .select("id", "client_id", "card_id", "ts", "mcc", "n_prior")
