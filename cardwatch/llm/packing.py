@@ -1,7 +1,8 @@
 """Best-fit packing of tokenised documents into training sequences of fixed length.
 
-Partitions pack their own pieces best-fit decreasing.  Nearly full sequences
-are final; the emptiest ones travel up a tree of ever fewer groups, where they
+The pieces are dealt out evenly first, so that each leaf sees the lengths of
+the whole corpus, however its files are sorted.  Leaves pack their own pieces
+best-fit decreasing.  Nearly full sequences are final; the emptiest ones travel up a tree of ever fewer groups, where they
 are packed again as single items.  A group receives a bounded number of items,
 so no task ever sees the whole corpus; what is not passed up stays as it is.
 """
@@ -25,7 +26,7 @@ from cardwatch.llm.token_counts import vocabulary
 SEQUENCE = 2048
 # Id written after each document.
 END_OF_DOCUMENT = 0
-# Pieces packed together at the leaves, groups that meet at a node of the tree, and sequences a node passes up.
+# Most pieces packed together at a leaf, groups that meet at a node of the tree, and sequences a node passes up.
 LEAF_PIECES, FAN_IN, PASSED_UP = 250_000, 8, 1000
 # Sequences with at most this share of room are final at once.
 NEARLY_FULL = 0.002
@@ -95,30 +96,26 @@ def _emptiest(filled: np.ndarray, size: int) -> np.ndarray:
     return passed & (filled < size * (1 - NEARLY_FULL))
 
 
+def _deal_out(pieces: DataFrame) -> DataFrame:
+    """Spread the pieces of every partition evenly over the leaves, one partition each; repeated rows spread like others."""
+    pieces = stored(pieces, "pieces")
+    return pieces.repartition(max(1, pieces.rdd.getNumPartitions(), -(-pieces.count() // LEAF_PIECES)))
+
+
 def _pack_leaves(pieces: DataFrame, size: int) -> DataFrame:
+    """Pack each partition by itself."""
     schema = pa.schema([("sequence_id", pa.int64()), ("offset", pa.int64()), ("filled", pa.int64()), ("up", pa.bool_()), ("node", pa.int64())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, made = TaskContext.get().partitionId(), 0
-
-        def packed(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            nonlocal made
-            bins, offsets, filled = best_fit(table["length"].to_numpy(), size)
-            columns = [(node << 32) + made + bins, offsets, filled[bins], _emptiest(filled, size)[bins], np.full(len(bins), node)]
-            made += len(filled)
-            for field, values in zip(schema, columns, strict=True):
-                table = table.append_column(field, pa.array(values, field.type))
-            return table.to_batches()
-
-        held, rows = [], 0
-        for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= LEAF_PIECES:
-                yield from packed(pa.Table.from_batches(held))
-                held, rows = [], 0
-        if rows:
-            yield from packed(pa.Table.from_batches(held))
+        node, held = TaskContext.get().partitionId(), list(batches)
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        bins, offsets, filled = best_fit(table["length"].to_numpy(), size)
+        columns = [(node << 32) + bins, offsets, filled[bins], _emptiest(filled, size)[bins], np.full(len(bins), node)]
+        for field, values in zip(schema, columns, strict=True):
+            table = table.append_column(field, pa.array(values, field.type))
+        yield from table.to_batches()
 
     added = "sequence_id long, offset long, filled long, up boolean, node long"
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
@@ -156,7 +153,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     Needs a column ``length`` from 1 to ``size``; other columns are kept.  Any
     number of pieces, equal lengths and no pieces at all are fine.
     """
-    leaves = stored(_pack_leaves(pieces, size), "packed-pieces")
+    leaves = stored(_pack_leaves(_deal_out(pieces), size), "packed-pieces")
     levels, nodes, below = [], leaves.rdd.getNumPartitions(), leaves
     # A node number grows no larger than the number of partitions, each of which packed its own leaves.
     nodes = max(nodes, 1 + (leaves.agg(F.max("node")).first()[0] or 0))

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardwatch.llm import packing, token_counts
@@ -63,6 +64,15 @@ def test_best_fit_takes_the_tightest_bin():
     assert bins.tolist() == [0, 1, 0, 1, 1] and offsets.tolist() == [0, 0, 6, 5, 8] and filled.tolist() == [10, 10]
 
 
+def test_short_pieces_fill_the_room_beside_long_ones_of_other_files(spark):
+    # Two long pieces never share a sequence; three short ones fit beside each, but stand in partitions of their own.
+    length = F.when(F.col("id") < 2000, 1100 + F.col("id") % 201).otherwise(150 + F.col("id") % 101)
+    pieces = spark.range(0, 8000, 1, 4).select("id", length.cast("long").alias("length"))
+    packed = packing.pack(pieces).collect()
+    assert sorted(r.id for r in packed) == list(range(8000))
+    assert len({r.sequence_id for r in packed}) <= 2020
+
+
 def test_no_documents(spark, pairs):
     assert packing.pack_documents(documents(spark, []), pairs).count() == 0
     assert token_counts.token_counts(documents(spark, []), pairs).count() == 0
