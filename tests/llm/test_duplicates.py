@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+import corpus_pipeline
 from cardwatch.llm import exact_duplicates, near_duplicates, repeated_passages
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.suffix_arrays import suffix_arrays
@@ -100,6 +101,22 @@ def test_repeated_rows_count_as_copies(spark):
     assert sorted((r.doc_id, r.class_id, r.n_links, r.kept) for r in rows) == [(1, 1, 2, True), (1, 1, 2, True), (2, 1, 2, False)]
 
 
+def _left(stage, spark, rows):
+    left = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    return sorted(((r.doc_id, r.text) for r in left.collect()), key=str)
+
+
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    rows = [(1, "one"), (1, "one"), (2, "two"), (3, "two"), (2, "other"), (None, "none"), (None, "none"), (4, None), (5, "")]
+    assert _left(corpus_pipeline.drop_copies, spark, rows) == sorted([(1, "one"), (3, "two"), (2, "other"), (None, "none"), (5, "")], key=str)
+
+
+def test_one_row_of_each_group_of_similar_texts_stays_whatever_the_ids(spark):
+    text, other = prose(1, 80), prose(2, 80)
+    rows = [(7, text + " more"), (7, other), (None, text), (5, text), (5, text), (8, ""), (8, "short")]
+    assert _left(corpus_pipeline.drop_near_copies, spark, rows) == sorted([(5, text), (7, other), (8, ""), (8, "short")], key=str)
+
+
 def near_duplicates_words(text):
     from cardwatch.llm.texts import words_of
 
