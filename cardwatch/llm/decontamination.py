@@ -100,13 +100,13 @@ class FmIndex:
 class Phrases:
     """The distinct windows of consecutive words of benchmark items, and the items each belongs to."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW):
         self.words: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = {}
         for item, text in items:
             ids = [self.words.setdefault(w, FIRST_WORD + len(self.words)) for w in words_of(text)]
             for start in range(max(1, len(ids) - window + 1)) if ids else ():
-                owners.setdefault(tuple(ids[start : start + window]), set()).add(item)
+                owners.setdefault(tuple(ids[start : start + window]), set()).update([] if item is None else [item])
         self.size = FIRST_WORD + len(self.words)
         self.owners = [sorted(o) for o in owners.values()]
         self.lengths = np.array([len(p) for p in owners], np.int64)
@@ -186,8 +186,8 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[int]:
 
 
 def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW):
-    """The benchmark's phrases in blocks of bounded size; items without id or text are left out."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").dropna()
+    """The benchmark's phrases in blocks of bounded size; items without text are left out, those without id have no owner to name."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").dropna(subset="text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
     for block in range(blocks):
@@ -199,9 +199,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     """Mark the words of each document that lie in a test phrase: ``window`` consecutive words of an item, or a shorter item.
 
     Returns ``doc_id``, ``n_words``, ``spans`` (numbers of the first word and
-    of the one after the last, flattened) and ``items``.  Null and empty texts
-    have no words, an empty benchmark hits nothing, repeated rows are searched
-    row by row, and other columns are not read.
+    of the one after the last, flattened) and ``items``.  An item without
+    ``item_id`` is searched too, but not listed.  Null and empty texts have no
+    words, an empty benchmark hits nothing, repeated rows are searched row by
+    row, and other columns are not read.
     """
     found = docs.select("doc_id", "text", F.array().cast("array<long>").alias("spans"), F.array().cast("array<string>").alias("items"))
     blocks = benchmark_blocks(benchmark, window)

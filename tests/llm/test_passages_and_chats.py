@@ -11,11 +11,11 @@ from tests.llm.rows import ODD, documents, prose
 
 def test_passages_equal_brute_force(spark, monkeypatch):
     items = [("a", prose(1, 25)), ("b", "Short item, four words"), ("c", prose(2, 11)), ("d", None), (None, prose(3, 20)), ("e", "..."), ("c", prose(4, 14))]
-    texts = [*ODD, prose(5, 40) + " " + prose(1, 25).upper() + "! " + prose(6, 30), "x short ITEM four words short item four words", prose(2, 9), prose(2, 11) + " " + prose(4, 14), prose(7, 300)]
+    texts = [*ODD, prose(5, 40) + " " + prose(1, 25).upper() + "! " + prose(6, 30), "x short ITEM four words short item four words", prose(2, 9), prose(2, 11) + " " + prose(4, 14), prose(7, 300), "so " + prose(3, 20)]
     windows = {}
     for item, text in items:
         words = words_of(text or "")
-        for i in range(max(1, len(words) - 9)) if words and item else ():
+        for i in range(max(1, len(words) - 9)) if words else ():
             windows.setdefault(tuple(words[i : i + 10]), set()).add(item)
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     for size in (1 << 20, 200):
@@ -28,7 +28,7 @@ def test_passages_equal_brute_force(spark, monkeypatch):
                 for i in range(len(words) - len(phrase) + 1):
                     if tuple(words[i : i + len(phrase)]) == phrase:
                         hit.update(range(i, i + len(phrase)))
-                        found |= owners
+                        found |= owners - {None}
             spans = rows[n].spans
             assert {k for a, b in zip(spans[::2], spans[1::2], strict=True) for k in range(a, b)} == hit
             assert (rows[n].n_words, rows[n].items, n in free) == (len(words), sorted(found), not hit)
