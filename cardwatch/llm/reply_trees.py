@@ -63,8 +63,11 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``learned`` lists start and length, in characters of ``formatted``, of what
     assistants say.  Null roles and texts count as empty; ``messages`` without
-    rows give no conversations; further columns are not read.
+    rows give no conversations; further columns are not read.  Messages with a
+    null ``tree_id`` form one tree, like those of any other id.
     """
+    # Joins match a struct that holds null, but not null itself.
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))
     paths = reply_paths(messages)
     chosen = best_branches(paths, messages, branches)
     said = messages.select("tree_id", "node_id", escape(F.coalesce("role", F.lit(""))).alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text"))
@@ -77,7 +80,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     ordered = F.array_sort(F.collect_list(F.struct((-F.col("above")).alias("place"), "turn", mask.alias("mask"))))
     rows = turns.groupBy("tree_id", "leaf", "rank").agg(ordered.alias("turns"))
     return rows.select(
-        "tree_id",
+        "tree_id.tree_id",
         "leaf",
         "rank",
         F.array_join("turns.turn", "").alias("formatted"),

@@ -70,3 +70,12 @@ def test_long_conversation_and_no_messages(spark):
     said = "".join(f"{'user' if i % 2 else 'assistant'}\n{i}\n" for i in range(75))
     assert row.n_turns == 75 and row.turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
     assert reply_trees.format_conversations(reply_trees.as_reply_trees(turns.limit(0))).count() == 0
+
+
+def test_messages_without_conversation_id_are_kept(spark):
+    # Made-up turns.
+    turns = [(None, 1, "user", "hello"), (None, 2, "assistant", "hi"), (7, 1, "user", "bye"), (7, 2, "assistant", "so long")]
+    trees = reply_trees.as_reply_trees(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    rows = {r.conv_id: r for r in reply_trees.read_back(reply_trees.format_conversations(trees)).collect()}
+    said = {None: "user\nhello\nassistant\nhi\n", 7: "user\nbye\nassistant\nso long\n"}
+    assert {k: (r.n_turns, r.turns_sha256) for k, r in rows.items()} == {k: (2, hashlib.sha256(v.encode()).hexdigest()) for k, v in said.items()}
