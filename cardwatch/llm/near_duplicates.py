@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import connected_components
-from cardwatch.llm.texts import FOLD, arrow_schema, map_texts, read_corpus_table, run_hashes, stored, to_batches
+from cardwatch.llm.texts import arrow_schema, map_texts, read_corpus_table, shingle_sets, stored, to_batches
 
 SHINGLE, SIMILAR = 5, 0.8
 TREES, LABEL, TARGET_RECALL = 20, 5, 0.9995
@@ -40,28 +40,6 @@ def prefix_length(similarity: float = SIMILAR, recall: float = TARGET_RECALL) ->
     return 1
 
 
-def shingle_sets(texts: list[str], size: int = SHINGLE) -> list[np.ndarray]:
-    """Sorted hashes of the distinct runs of ``size`` words of each text; of all its words, if there are fewer."""
-    raw = np.frombuffer(b"\n".join(t.encode().translate(FOLD) for t in texts) + b"\n", np.uint8)
-    inside = raw > 32
-    begins = inside & ~np.r_[False, inside[:-1]]
-    text_of = np.cumsum(raw == 10)[begins]
-    symbols = raw[inside].astype(np.uint32)
-    starts = np.flatnonzero(begins[inside])
-    if not len(starts):
-        return [np.empty(0, np.uint64)] * len(texts)
-    words = run_hashes(symbols, starts, np.diff(np.r_[starts, len(symbols)]))
-    edges = np.searchsorted(text_of, np.arange(len(texts) + 1))
-    sets = []
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-        width = min(size, b - a)
-        total = np.zeros(b - a - width + 1 if width else 0, np.uint64)
-        for k in range(width):
-            total = (total ^ (total >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[a + k : b - width + k + 1]
-        sets.append(np.unique(total))
-    return sets
-
-
 def signature(shingles: np.ndarray) -> bytes:
     """The minimum hashes of all trees, shortened to 16 bits each."""
     least = np.full(len(_FACTORS), ~np.uint64(0))
@@ -77,7 +55,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
     def make():
         def sign(ids, texts):
-            sets = shingle_sets(texts)
+            sets = shingle_sets(texts, SHINGLE)
             digests = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             return ids, digests, [signature(s) if len(s) else None for s in sets]
 
@@ -169,7 +147,7 @@ def _verified(table: pa.Table) -> tuple[np.ndarray, ...]:
     table = table.take(np.unique(table["doc_id"].to_numpy(), return_index=True)[1])
     ids, copies, side = (table[c].to_numpy() for c in ("doc_id", "copies", "side"))
     inner = table["inner"][0].as_py()
-    sets = shingle_sets(table["text"].to_pylist())
+    sets = shingle_sets(table["text"].to_pylist(), SHINGLE)
     sizes = np.array([len(s) for s in sets])
     shared = common_shingles(sets)
     similar = shared >= SIMILAR * (sizes[:, None] + sizes - shared) - 1e-9

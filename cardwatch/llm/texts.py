@@ -115,8 +115,10 @@ _SYMBOL, _PLACE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 def run_hashes(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """64-bit hashes of the runs that follow one another in ``symbols`` (characters or bytes)."""
-    place = np.arange(len(symbols), dtype=np.uint32) - np.repeat(starts.astype(np.uint32), lengths)
-    mixed = (symbols + place * np.uint32(0x1000193)).astype(np.uint64) * _SYMBOL
+    # Symbol and place have 32 bits each, so no two pairs of them are mixed from the same number.
+    mixed = symbols.astype(np.uint64) << np.uint64(32)
+    mixed |= np.arange(len(symbols), dtype=np.uint32) - np.repeat(starts.astype(np.uint32), lengths)
+    mixed *= _SYMBOL
     mixed ^= mixed >> np.uint64(29)
     mixed *= _PLACE
     mixed ^= mixed >> np.uint64(32)
@@ -129,3 +131,32 @@ FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 o
 
 def words_of(text: str) -> list[bytes]:
     return text.encode().translate(FOLD).split()
+
+
+# Words are what white space parts; A-Z reads as a-z.
+BLANKS = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
+
+
+def shingle_sets(texts: list[str], size: int, fold: bytes = FOLD) -> list[np.ndarray]:
+    """Sorted hashes of the distinct runs of ``size`` words of each text; of all its words, if there are fewer.
+
+    ``fold`` maps the bytes of a text so that blanks part its words.
+    """
+    raw = np.frombuffer(b"\n".join(t.encode().translate(fold) for t in texts) + b"\n", np.uint8)
+    inside = (raw != 32) & (raw != 10)
+    begins = inside & ~np.r_[False, inside[:-1]]
+    text_of = np.cumsum(raw == 10)[begins]
+    symbols = raw[inside].astype(np.uint32)
+    starts = np.flatnonzero(begins[inside])
+    if not len(starts):
+        return [np.empty(0, np.uint64)] * len(texts)
+    words = run_hashes(symbols, starts, np.diff(np.r_[starts, len(symbols)]))
+    edges = np.searchsorted(text_of, np.arange(len(texts) + 1))
+    sets = []
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        width = min(size, b - a)
+        total = np.zeros(b - a - width + 1 if width else 0, np.uint64)
+        for k in range(width):
+            total = (total ^ (total >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[a + k : b - width + k + 1]
+        sets.append(np.unique(total))
+    return sets
