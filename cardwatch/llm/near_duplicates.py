@@ -1,32 +1,29 @@
 """Near-duplicate documents: a join on the Jaccard similarity of five-word shingles.
 
-A MinHash LSH forest proposes partners: each tree orders the documents by a
-label of several minimum hashes, and documents that share a prefix of it meet.
-The prefix is shortened from the full label until documents at the wanted
-similarity meet with the target probability.  Signatures drop chance meetings,
-what is left forms small candidate clusters, and there every pair is verified
-on the exact shingle sets.  Texts with equal shingle sets take part once.
-Large prefixes and clusters are dealt out as pairs of blocks, so no task
-depends on the size of a group.
+MinHash labels propose partners: each of several trees gives a document a label
+of minimum hashes, and documents that share a prefix of it meet.  The length of
+the prefix is worked out once, from the wanted similarity and recall, and is the
+same for all documents; with the settings below it is the whole label, so the
+trees act as fixed bands.  Signatures drop chance meetings, what is left forms
+small candidate clusters, and there every pair is verified on the exact shingle
+sets.  Texts with equal shingle sets take part once.  Large prefixes and
+clusters are dealt out as pairs of blocks, so no task depends on the size of a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.blocks import in_blocks, link_texts, map_units, tie_signatures
 from cardwatch.llm.components import connected_components
-from cardwatch.llm.texts import arrow_schema, map_texts, read_corpus_table, shingle_sets, stored, to_batches
+from cardwatch.llm.texts import map_texts, read_corpus_table, shingle_sets, stored
 
 SHINGLE, SIMILAR = 5, 0.8
 TREES, LABEL, TARGET_RECALL = 20, 5, 0.9995
-# Documents of one prefix or cluster that are compared within one task.
-BLOCK = 1000
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 2**63, TREES * LABEL, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -64,118 +61,6 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return map_texts(docs, ["doc_id", "text"], make, "doc_id long, shingles binary, signature binary")
 
 
-def _in_blocks(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
-    """Deal the rows of each key into blocks and give each pair of blocks a task's worth of rows, ``unit``.
-
-    ``sizes`` has ``key`` and ``size``.  ``side`` is 0 for the only or the first block of the pair and 1 for the second.
-    """
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = rows.join(sizes, key).withColumn("_own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    unit = F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))
-    return dealt.select(unit.alias("unit"), (F.col("_own") > F.col("_other")).cast("int").alias("side"), (F.col("_own") == F.col("_other")).alias("inner"), *rows.columns)
-
-
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Whole units from batches that are sorted by ``unit``."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        unit = batch.column("unit").to_numpy()
-        if not len(unit):
-            continue
-        cuts = [0, *(np.flatnonzero(np.diff(unit)) + 1).tolist(), len(unit)]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            if held and held[-1].column("unit")[0].as_py() != unit[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _map_units(rows: DataFrame, compare, schema: str) -> DataFrame:
-    """Run ``compare`` on each unit; it returns columns."""
-    out = arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, held = [[] for _ in out], 0
-        for table in _units(batches):
-            for column, values in zip(gathered, compare(table), strict=True):
-                column.append(values)
-            held += table.num_rows
-            if held > 20_000:
-                yield from to_batches(map(np.concatenate, gathered), out)
-                gathered, held = [[] for _ in out], 0
-        if held:
-            yield from to_batches(map(np.concatenate, gathered), out)
-
-    return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(run, schema)
-
-
-def link(count: int, partners: Iterator[tuple[int, np.ndarray]]) -> np.ndarray:
-    """Number the groups of linked items; ``partners`` yields an item with the items it is linked to."""
-    group = np.arange(count)
-    for item, linked in partners:
-        joined = group[linked]
-        joined = joined[joined != group[item]]
-        if len(joined):
-            group[np.isin(group, joined)] = group[item]
-    return group
-
-
-def _smallest(ids: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """For each item the smallest id of its group."""
-    least = np.full(len(ids), np.iinfo(np.int64).max)
-    np.minimum.at(least, group, ids)
-    return least[group]
-
-
-def _meetings(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """Tie documents of one prefix whose signatures agree about as much as the wanted similarity asks, chance allowed for."""
-    ids = table["doc_id"].to_numpy()
-    marks = np.frombuffer(b"".join(table["signature"].to_pylist()), ">u2").reshape(len(ids), -1).astype(np.uint16)
-    least = marks.shape[1] * (SIMILAR - 4 * (SIMILAR * (1 - SIMILAR) / marks.shape[1]) ** 0.5)
-    group = link(len(ids), ((i, i + 1 + np.flatnonzero((marks[i + 1 :] == marks[i]).sum(1) >= least)) for i in range(len(ids) - 1)))
-    root = _smallest(ids, group)
-    tied = root != ids
-    return ids[tied], root[tied]
-
-
-def _verified(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """Links of each document of a cluster to others with a similar shingle set; copies of a set count each."""
-    # A repeated row brings its text twice.
-    table = table.take(np.unique(table["doc_id"].to_numpy(), return_index=True)[1])
-    ids, copies, side = (table[c].to_numpy() for c in ("doc_id", "copies", "side"))
-    inner = table["inner"][0].as_py()
-    sets = shingle_sets(table["text"].to_pylist(), SHINGLE)
-    sizes = np.array([len(s) for s in sets])
-    shared = common_shingles(sets)
-    similar = shared >= SIMILAR * (sizes[:, None] + sizes - shared) - 1e-9
-    np.fill_diagonal(similar, False)
-    if not inner:
-        similar &= side[:, None] != side
-    group = link(len(ids), ((i, np.flatnonzero(row)) for i, row in enumerate(similar)))
-    return ids, _smallest(ids, group), similar @ copies
-
-
-def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all pairwise intersections, by multiplying the incidence matrix of the shared shingles in strips."""
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    often = count > 1
-    kept = often[column]
-    row, column = row[kept], (np.cumsum(often) - 1)[column[kept]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    total = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(often.sum()), 4096):
-        a, b = np.searchsorted(column, [start, start + 4096])
-        strip = np.zeros((len(sets), min(4096, int(often.sum()) - start)), np.float32)
-        strip[row[a:b], column[a:b] - start] = 1
-        total += strip @ strip.T
-    return total
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id``, ``n_links`` and ``kept`` of every document.
 
@@ -195,15 +80,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prefixes = sets.select("doc_id", "signature", trees)
     prefixes = prefixes.select("doc_id", F.xxhash64("tree", F.substring("signature", F.col("tree") * 2 * LABEL + 1, F.lit(width))).alias("prefix"))
     crowds = stored(prefixes.groupBy("prefix").agg(F.count("*").alias("size")).where("size > 1"), "prefixes")
-    members = _in_blocks(prefixes, crowds, "prefix").join(sets.select("doc_id", "signature"), "doc_id")
-    ties = _map_units(members, _meetings, "a long, b long")
+    members = in_blocks(prefixes, crowds, "prefix").join(sets.select("doc_id", "signature"), "doc_id")
+    ties = map_units(members, tie_signatures(SIMILAR), "a long, b long")
     clusters = connected_components(ties)
 
     roots = clusters.select("root").distinct()
     clusters = stored(clusters.unionByName(roots.select(F.col("root").alias("node"), "root")), "clusters").withColumnRenamed("node", "doc_id")
     sizes = stored(clusters.groupBy("root").agg(F.count("*").alias("size")), "cluster-sizes")
-    candidates = _in_blocks(clusters, sizes, "root").join(sets.select("doc_id", "copies"), "doc_id").join(docs.select("doc_id", "text"), "doc_id")
-    links = stored(_map_units(candidates, _verified, "doc_id long, least long, links long"), "links")
+    candidates = in_blocks(clusters, sizes, "root").join(sets.select("doc_id", "copies"), "doc_id").join(docs.select("doc_id", "text"), "doc_id")
+    links = stored(map_units(candidates, link_texts(SIMILAR, lambda texts: shingle_sets(texts, SHINGLE)), "doc_id long, least long, links long"), "links")
 
     classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
     counted = links.groupBy("doc_id").agg(F.sum("links").alias("links"))

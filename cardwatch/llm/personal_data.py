@@ -209,10 +209,22 @@ def _written(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{a}:{b}" for kind, a, b in sorted(spans))
 
 
+def sampled_texts(docs: DataFrame, most: int) -> list[str]:
+    """Up to ``most`` different texts that hold a digit or an @, chosen by hash.
+
+    The hashes are cut off within the cluster first, so that only the chosen texts reach the driver.
+    """
+    marked = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("order"), "text")
+    last = marked.select("order").distinct().orderBy("order").limit(most).agg(F.max("order").alias("last")).first().last
+    if last is None:
+        return []
+    chosen = marked.where(F.col("order") <= last).groupBy("order").agg(F.min("text").alias("text"))
+    return [r.text for r in sorted(chosen.collect())]
+
+
 def train_on_rules(docs: DataFrame) -> Tagger:
-    """Label a bounded sample of texts that hold a digit or an @ by the rules and learn from it."""
-    sample = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("order"), "text").orderBy("order").limit(SAMPLE)
-    texts = [r.text for r in sample.collect()]
+    """Label a bounded sample of texts by the rules and learn from it."""
+    texts = sampled_texts(docs, SAMPLE)
     return train_tagger(texts, [rule_spans(t)[0] for t in texts])
 
 

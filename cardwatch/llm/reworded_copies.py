@@ -1,15 +1,14 @@
 """Near-duplicate documents by two-word shingles, found with tensored MinHash tables.
 
 Two small collections of half keys are computed for each text, and every pair
-of them, one of each collection, is the key of a table.  ``HALVES`` squared
-tables therefore cost only ``4 * HALVES`` minimum hashes, and similar texts
-share a key if they agree on one half key of each collection.
-
-In every table bucket one document after the other leads: it is compared with
-the members that are not yet known to belong to its group, on their full
-shingle sets, and leaves.  A bucket is done when all that is left in it is one
-group.  Copies of one text that fill a bucket so cost one comparison each, and
-no task ever holds a bucket.
+of them, one of each collection, is the key of a table.  So 96 tables cost only
+52 minimum hashes, and similar texts share a key if they agree on one half key
+of each collection.
+
+In every table bucket the smallest document leads: all others are compared with
+it on their full shingle sets.  That settles copies of one text, however many
+fill a bucket.  Where a bucket still holds several groups, its members are
+compared among each other, in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -21,23 +20,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.blocks import in_blocks, link_texts, map_units, tie_signatures
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.texts import BLANKS, map_texts, read_corpus_table, shingle_sets, stored
 
 SHINGLE = 2
 # Linked texts share at least so many hundredths of all their shingles.
 SIMILAR = 80
-# Half keys of a collection, of two minimum hashes each.
-HALVES = 10
-# By how much the number of documents that lead at the same time grows, and how far.  The first comparison settles most
-# buckets; those still mixed are few, so that more leaders save steps and cost little.
-MORE_LEADERS, MOST_LEADERS = 16, 1024
+# Half keys of the two collections, and the minimum hashes in each half key.
+HALVES, WIDTHS = (8, 12), (2, 3)
+_FACTORS = np.random.default_rng(11).integers(1, 2**63, HALVES[0] * WIDTHS[0] + HALVES[1] * WIDTHS[1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_FACTORS = np.random.default_rng(11).integers(1, 2**63, 4 * HALVES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+def _shingles(texts: list[str]) -> list[np.ndarray]:
+    return shingle_sets(texts, SHINGLE, BLANKS)
 
 
 def half_keys(shingles: np.ndarray) -> bytes:
-    """The minimum hashes of both collections, 16 bits each; a half key is two that follow each other."""
+    """The minimum hashes of both collections, 16 bits each; those of a half key follow each other."""
     least = np.full(len(_FACTORS), ~np.uint64(0))
     for start in range(0, len(shingles), 4096):
         least = np.minimum(least, (shingles[start : start + 4096, None] * _FACTORS).min(0))
@@ -47,45 +47,34 @@ def half_keys(shingles: np.ndarray) -> bytes:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """Each document with the size and digest of its shingle set and its half keys (null without words)."""
+    """Each document with the size and digest of its shingle set and its half keys as signature (both null without words)."""
 
     def make():
         def sign(ids, texts):
-            sets = shingle_sets(texts, SHINGLE, BLANKS)
+            sets = _shingles(texts)
             digests = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             return ids, [len(s) for s in sets], digests, [half_keys(s) if len(s) else None for s in sets]
 
         return sign
 
-    return map_texts(docs, ["doc_id", "text"], make, "doc_id long, n_shingles long, shingles binary, halves binary")
+    return map_texts(docs, ["doc_id", "text"], make, "doc_id long, n_shingles long, shingles binary, signature binary")
 
 
 def _table_keys(sets: DataFrame) -> DataFrame:
-    """``key`` and ``member``: each text in the tables of all pairs of half keys."""
-    tables = F.explode(F.sequence(F.lit(0), F.lit(HALVES * HALVES - 1))).alias("table")
-    half = lambda number: F.substring("halves", F.lit(1) + 4 * number.cast("int"), F.lit(4))
-    first, second = F.floor(F.col("table") / HALVES), HALVES + F.col("table") % HALVES
-    return sets.select("member", "halves", tables).select(F.xxhash64("table", half(first), half(second)).alias("key"), "member")
-
-
-def _led(members: DataFrame, groups: DataFrame | None, leaders: int) -> DataFrame:
-    """Members of the buckets that hold more than one group, without the new leaders, who stand beside them in ``leaders``.
+    """``key`` and ``doc_id``: each text in the tables of all pairs of half keys.
 
-    Members of small groups lead first: what is left at last is then the largest group.
+    Sets of fewer than four shingles are similar only to equal ones, which take part once, and stay out.
     """
-    if groups is None:
-        placed = members.select("key", "member", F.col("member").alias("root"), F.lit(1).cast("long").alias("size"))
-    else:
-        placed = members.join(groups, "member", "left").select("key", "member", F.coalesce("root", "member").alias("root"), F.coalesce("size", F.lit(1)).alias("size"))
-    seat = F.pmod(F.xxhash64("member"), F.lit(leaders))
-    seats = placed.groupBy("key", seat.alias("seat")).agg(F.min(F.struct("size", "member", "root")).alias("leader"), F.min("root").alias("least"), F.max("root").alias("most"))
-    mixed = seats.groupBy("key").agg(F.collect_list("leader").alias("leaders"), F.min("least").alias("least"), F.max("most").alias("most")).where("least < most")
-    return placed.join(mixed.select("key", "leaders"), "key")
+    tables = F.explode(F.sequence(F.lit(0), F.lit(HALVES[0] * HALVES[1] - 1))).alias("table")
+    first = F.expr(f"substring(signature, 1 + {2 * WIDTHS[0]} * (table div {HALVES[1]}), {2 * WIDTHS[0]})")
+    second = F.expr(f"substring(signature, {1 + 2 * WIDTHS[0] * HALVES[0]} + {2 * WIDTHS[1]} * (table % {HALVES[1]}), {2 * WIDTHS[1]})")
+    return sets.where("n_shingles > 3").select("doc_id", "signature", tables).select(F.xxhash64("table", first, second).alias("key"), "doc_id")
 
 
-def _same_text(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets are similar.  Sizes and half keys rule most others out before texts are read."""
-    of = lambda table, side: table.select(*[F.col(c).alias(side if c == "member" else f"{c}_{side}") for c in table.columns])
+    of = lambda table, side: table.select(*[F.col(c).alias(side if c == "doc_id" else f"{c}_{side}") for c in table.columns])
+    sets = sets.select("doc_id", "n_shingles", "signature")
     sized = pairs.join(of(sets, "a"), "a").join(of(sets, "b"), "b")
     sized = sized.where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * SIMILAR)
 
@@ -94,7 +83,7 @@ def _same_text(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame
         # Five standard deviations below what similar sets agree on.
         least = len(_FACTORS) * (expected - 5 * (expected * (1 - expected) / len(_FACTORS)) ** 0.5)
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(f"halves_{side}").to_pylist()), np.uint16).reshape(-1, len(_FACTORS)) for side in "ab")
+            a, b = (np.frombuffer(b"".join(batch.column(f"signature_{side}").to_pylist()), np.uint16).reshape(-1, len(_FACTORS)) for side in "ab")
             yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(1) >= least))
 
     def similar(batches):
@@ -102,17 +91,17 @@ def _same_text(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                sets_a = shingle_sets(part.column("text_a").to_pylist(), SHINGLE, BLANKS)
+                sets_a = _shingles(part.column("text_a").to_pylist())
                 keep = []
                 for own, b, row in zip(sets_a, part.column("b").to_pylist(), range(part.num_rows), strict=True):
                     if b != leader:
-                        leader, known = b, shingle_sets([part.column("text_b")[row].as_py()], SHINGLE, BLANKS)[0]
+                        leader, known = b, _shingles([part.column("text_b")[row].as_py()])[0]
                     common = len(np.intersect1d(own, known, assume_unique=True))
                     keep.append(100 * common >= SIMILAR * (len(own) + len(known) - common))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     # Stored, so that the joins below know how few pairs are left.
-    likely = stored(sized.select("a", "b", "halves_a", "halves_b").mapInArrow(promising, "a long, b long"), "likely-pairs")
+    likely = stored(sized.select("a", "b", "signature_a", "signature_b").mapInArrow(promising, "a long, b long"), "likely-pairs")
     both = likely.join(of(texts, "a"), "a").join(of(texts, "b"), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
 
@@ -128,32 +117,38 @@ def reworded_copies(docs: DataFrame) -> DataFrame:
     repeat a ``doc_id`` with its text share its fate; other columns are not read.
     """
     signed = stored(_signed(docs), "half-keys")
-    sets = signed.where("shingles is not null").groupBy("shingles").agg(F.min("doc_id").alias("member"), F.first("n_shingles").alias("n_shingles"), F.first("halves").alias("halves"))
+    sets = signed.where("shingles is not null").groupBy("shingles").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     sets = stored(sets, "shingle-sets")
-    texts = docs.select(F.col("doc_id").alias("member"), "text")
-
-    members, groups, components, leaders = _table_keys(sets), None, None, 1
-    while True:
-        led = stored(_led(members, groups, leaders), "buckets")
-        if led.isEmpty():
-            break
-        pairs = led.select("member", "root", F.explode("leaders").alias("leader")).where("root != leader.root").select(F.greatest("member", "leader.member").alias("a"), F.least("member", "leader.member").alias("b"))
-        links = stored(_same_text(pairs.distinct(), sets.drop("shingles"), texts), "links")
-        if not links.isEmpty():
-            known = components.select(F.col("node").alias("a"), F.col("root").alias("b")) if components else links.limit(0)
-            components = connected_components(links.unionByName(known))
-            sizes = components.groupBy("root").agg((F.count("*") + 1).alias("size"))
-            placed = components.withColumnRenamed("node", "member").join(sizes, "root")
-            groups = stored(placed.unionByName(sizes.select("root", F.col("root").alias("member"), "size")), "groups")
-        members = led.where(~F.exists("leaders", lambda leader: leader["member"] == F.col("member"))).select("key", "member")
-        leaders = min(leaders * MORE_LEADERS, MOST_LEADERS)
-    if groups is None:
-        groups = sets.select("member", F.col("member").alias("root")).limit(0)
-    resolved = sets.join(groups, "member", "left").select("shingles", F.coalesce("root", "member").alias("component_id"))
+    texts = docs.select("doc_id", "text")
+
+    keys = _table_keys(sets)
+    leaders = stored(keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n"), "leaders")
+    members = stored(keys.join(leaders, "key").where("doc_id != leader"), "members")
+    links = stored(_similar_pairs(members.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), sets, texts), "links")
+
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = members.join(groups, "doc_id", "left").select("key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size")).where("least < most")
+    crowds = in_blocks(members.select("key", "doc_id"), stored(mixed.select("key", "size"), "mixed-buckets"), "key")
+    ties = map_units(crowds.join(sets.select("doc_id", "signature"), "doc_id"), tie_signatures(SIMILAR / 100), "a long, b long")
+    links = stored(links.unionByName(_links_within(connected_components(ties), texts)), "links")
+
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    resolved = sets.join(groups, "doc_id", "left").select("shingles", F.coalesce("root", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return signed.join(stored(resolved, "shingle-groups"), "shingles", "left").select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
+def _links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the texts of each cluster (``node`` and ``root``), enough of them to connect what is similar."""
+    roots = clusters.select("root").distinct()
+    clusters = stored(clusters.unionByName(roots.select(F.col("root").alias("node"), "root")), "clusters").withColumnRenamed("node", "doc_id")
+    sizes = stored(clusters.groupBy("root").agg(F.count("*").alias("size")), "cluster-sizes")
+    candidates = in_blocks(clusters, sizes, "root").withColumn("copies", F.lit(1).cast("long")).join(texts, "doc_id")
+    found = map_units(candidates, link_texts(SIMILAR / 100, _shingles), "a long, b long, n long")
+    return found.where("a != b").select("a", "b")
+
+
 def document_reworded_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of reworded copies that every document belongs to."""
     return reworded_copies(read_corpus_table(spark, folder, "documents"))

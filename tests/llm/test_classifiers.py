@@ -72,3 +72,10 @@ def test_tagger_learns_labelled_spans_and_adds_to_the_rules(spark):
 def test_reconciled_spans_do_not_overlap():
     assert personal_data.reconcile([(0, 0, 10, 0.98), (3, 5, 20, 0.99), (0, 10, 15, 0.98)]) == [(0, 0, 10), (0, 10, 15)]
     assert personal_data.reconcile([]) == []
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    texts = ["mail a@b.example"] * 50 + [f"call {i}" for i in range(9)] + [None, "", "no sign of it"]
+    assert len(personal_data.sampled_texts(documents(spark, texts), 100)) == 10
+    assert len(personal_data.sampled_texts(documents(spark, texts), 4)) == 4
+    assert personal_data.sampled_texts(documents(spark, [None, "none"]), 4) == []

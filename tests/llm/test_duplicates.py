@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 import corpus_pipeline
-from cardwatch.llm import exact_duplicates, near_duplicates, repeated_passages
+from cardwatch.llm import blocks, exact_duplicates, near_duplicates, repeated_passages
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.suffix_arrays import suffix_arrays
 from tests.llm.rows import ODD, documents, prose
@@ -84,7 +84,7 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
             if i != j and a and b and len(a & b) >= 0.8 * len(a | b):
                 linked[i].add(j)
     for block in (1000, 4):
-        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        monkeypatch.setattr(blocks, "BLOCK", block)
         rows = {r.doc_id: r for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
         for i in range(1, len(texts) + 1):
             reached, front = {i}, {i}

@@ -2,7 +2,7 @@
 
 import random
 
-from cardwatch.llm import reworded_copies
+from cardwatch.llm import blocks, reworded_copies
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -38,8 +38,8 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     mixed = [f"{passage} {prose(60 + i, 22)}" for i in range(12)]
     texts = [*ODD, "two words", "Two\tWORDS", "word", *_reworded(1, 15), *_reworded(2, 10, most=14), *mixed, *mixed[:2], mixed[3] + " more"]
     sizes, group = _groups(texts)
-    for more in (16, 2):
-        monkeypatch.setattr(reworded_copies, "MORE_LEADERS", more)
+    for block in (1000, 4):
+        monkeypatch.setattr(blocks, "BLOCK", block)
         rows = {r.doc_id: r for r in reworded_copies.reworded_copies(documents(spark, texts)).collect()}
         got = [(rows[i].n_shingles, rows[i].component_id, rows[i].kept) for i in range(1, len(texts) + 1)]
         assert got == [(n, g + 1, g == i) for i, (n, g) in enumerate(zip(sizes, group, strict=True))]

@@ -4,7 +4,6 @@ import hashlib
 import random
 
 import numpy as np
-
 from pyspark.sql import functions as F
 
 from cardwatch.llm import hard_negatives, periodic_runs

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardwatch.llm import packing, token_counts
+from cardwatch.llm.byte_pairs import TextEncoder
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -76,3 +77,10 @@ def test_short_pieces_fill_the_room_beside_long_ones_of_other_files(spark):
 def test_no_documents(spark, pairs):
     assert packing.pack_documents(documents(spark, []), pairs).count() == 0
     assert token_counts.token_counts(documents(spark, []), pairs).count() == 0
+
+
+def test_long_words_that_differ_in_two_characters_keep_their_own_tokens(pairs, library):
+    # Made up so that a hash which adds a character to its place takes the words for equal.
+    words = [chr(0x20001) + "a" * 255 + chr(0x6D00), chr(0x20000) + "a" * 255 + chr(0x6D01)]
+    ids, counts = TextEncoder(pairs).encode(words)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [library.encode(w, add_special_tokens=False).ids for w in words]
