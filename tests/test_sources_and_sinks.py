@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.plans import detection, ingestion, run
 from cardwatch.plans.reference_sql import reference_sql
+from cardwatch.sources import sinks
 from cardwatch.sources.files import read_csv
 from cardwatch.sources.sinks import write_dataset
 from cardwatch.sources.schemas import TRANSACTIONS
@@ -44,6 +45,43 @@ def test_a_failed_overwrite_keeps_the_old_dataset(spark, scratch):
     assert spark.read.parquet(path).count() == 5
 
 
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_stop_while_a_dataset_is_replaced_leaves_a_complete_one(spark, scratch, monkeypatch, moves):
+    write_dataset(spark.range(3).toDF("n"), scratch, "numbers")
+    move, done = sinks._Files.move, []
+
+    def stop(files, old, new):
+        if len(done) == moves:
+            raise KeyboardInterrupt
+        done.append(old)
+        move(files, old, new)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks._Files, "move", stop)
+        with pytest.raises(KeyboardInterrupt):
+            write_dataset(spark.range(5).toDF("n"), scratch, "numbers")
+    assert sinks.read_dataset(spark, scratch, "numbers").count() == 5
+    # The next run puts everything in its place.
+    path = write_dataset(spark.range(4).toDF("n"), scratch, "numbers")
+    assert spark.read.parquet(path).count() == sinks.read_dataset(spark, scratch, "numbers").count() == 4
+
+
+def test_a_stop_before_the_new_dataset_is_named_leaves_the_old_one(spark, scratch, monkeypatch):
+    write_dataset(spark.range(3).toDF("n"), scratch, "numbers")
+
+    def half_a_line(files, path, line):
+        # Made up: the file ends in the middle of the name.
+        stream = files._system.create(files._as_path(path), True)
+        stream.write(bytearray(line[:-5], "utf-8"))
+        stream.close()
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(sinks._Files, "write_line", half_a_line)
+    with pytest.raises(KeyboardInterrupt):
+        write_dataset(spark.range(5).toDF("n"), scratch, "numbers")
+    assert sinks.read_dataset(spark, scratch, "numbers").count() == 3
+
+
 def test_results_of_two_folders_stay_readable(spark, sf0001, data_root):
     first = detection.detect_suspicious_days(spark, sf0001)
     rows = first.count()
