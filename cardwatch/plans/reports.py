@@ -3,11 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import amounts, backtest, behaviour, cases, categories, errors, indicators, ingest, rules, scoring, timing
+from cardwatch.operators import (
+    alert_limits,
+    amounts,
+    backtest,
+    behaviour,
+    cases,
+    categories,
+    errors,
+    indicators,
+    ingest,
+    misuse,
+    profiles,
+    rules,
+    scoring,
+    timing,
+)
 from cardwatch.operators import purchase_history as history
 from cardwatch.plans import inputs
 from cardwatch.plans.inputs import DataFolder
-from cardwatch.plans.settings import materialize
+from cardwatch.plans.settings import materialize, results_dir
+from cardwatch.sources.sinks import write_dataset
 
 # Columns behind the seven behavioural indicators of a card.
 FEATURE_INPUT = ("card_id", "merchant_id", "merchant_city", "amount_value", "ts", "txn_date", "hour", "has_error")
@@ -239,3 +255,30 @@ def backtest_detection(spark: SparkSession, data_dir: DataFolder, min_score: int
     valid = inputs.valid_once(spark, data_dir, "backtest", "ts", *inputs.DAILY_INPUT)
     scores = scoring.risk_scores(indicators.daily_card_indicators(valid))
     return backtest.backtest_detection(valid, inputs.fraud_labels(spark, data_dir), scores, behaviour.rolling_velocity(valid), min_score, max_velocity)
+
+
+def card_testing_sprees(spark: SparkSession, data_dir: DataFolder, min_tests: int = 2) -> DataFrame:
+    """Stolen cards being tried out: small purchases followed within a day by large ones."""
+    valid = inputs.valid_once(spark, data_dir, "card-testing", "card_id", "ts", "txn_date", "amount_value")
+    return misuse.card_testing_sprees(valid, min_tests=min_tests)
+
+
+def cards_used_together(spark: SparkSession, data_dir: DataFolder, minutes: int = 10, min_merchants: int = 2) -> DataFrame:
+    """Groups of cards that keep appearing at the same merchants within minutes, as if the same people held them."""
+    valid = inputs.valid(spark, data_dir, "card_id", "merchant_id", "ts")
+    return misuse.cards_used_together(valid, lambda df: materialize(spark, df, "cards-together"), minutes, min_merchants)
+
+
+def calibrate_alert_limits(spark: SparkSession, data_dir: DataFolder, budget: int = 5, cutoff: str = "2023-10-01") -> DataFrame:
+    """Limits at which detection raises no more alerts a day than investigators can handle, checked on a later period."""
+    return alert_limits.calibrate_alert_limits(materialize(spark, inputs.scored(spark, data_dir), "alert-limits"), budget, cutoff)
+
+
+def trailing_month_profile(spark: SparkSession, data_dir: DataFolder, days: int = 30, out_dir: str | None = None) -> DataFrame:
+    """Active cards, merchants and the typical amount of the last ``days`` days, for every day.
+
+    Writes one profile per day as ``daily_profiles`` and answers from that dataset alone.
+    """
+    valid = inputs.valid(spark, data_dir, "card_id", "merchant_id", "ts", "txn_date", "amount_value")
+    written = write_dataset(profiles.daily_profiles(valid), out_dir or results_dir(spark), "daily_profiles")
+    return profiles.trailing_profile(spark.read.parquet(written), days)
