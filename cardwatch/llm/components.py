@@ -1,35 +1,12 @@
-"""Connected components of a graph whose edges lie in a DataFrame."""
+"""Connected components with intermediate results beside those of the other corpus jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwatch.llm.texts import stored
+from cardwatch.operators import graph
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node it is connected to, for each node that has an edge and is no root itself.
-
-    ``edges`` has the columns ``a`` and ``b``.  Each step ties every node's
-    larger neighbours, then its smaller ones, to the smallest neighbour, so
-    that the graph turns into stars within logarithmically many steps.  The
-    minima are stored before they are joined, so that Spark can split the rows
-    of a node with very many edges.
-    """
-    star = stored(_downwards(edges), "graph")
-    state = None
-    while state != (state := star.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()):
-        both = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = stored(both.groupBy("a").agg(F.min("b").alias("least")), "graph-minima")
-        upper = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-        upper = stored(_downwards(upper), "graph")
-        least = stored(upper.groupBy("a").agg(F.min("b").alias("least")), "graph-minima")
-        lower = upper.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        star = stored(_downwards(lower.unionByName(least.withColumnRenamed("least", "b"))), "graph")
-    return star.select(F.col("a").alias("node"), F.col("b").alias("root"))
-
-
-def _downwards(edges: DataFrame) -> DataFrame:
-    """Each edge once, from its larger to its smaller node."""
-    return edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return graph.connected_components(edges, lambda df: stored(df, "graph"))
