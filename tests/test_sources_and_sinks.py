@@ -1,12 +1,15 @@
 """Round trips through the CSV and JSON readers and the Parquet sink."""
 
+import csv
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.plans import detection, ingestion, run
 from cardwatch.plans.reference_sql import reference_sql
 from cardwatch.sources import sinks
-from cardwatch.sources.files import read_csv
+from cardwatch.sources.files import read_csv, read_csv_text
 from cardwatch.sources.sinks import write_dataset
 from cardwatch.sources.schemas import TRANSACTIONS
 from cardwatch.sources.tables import read_table
@@ -36,6 +39,26 @@ def test_csv_files_with_other_headers_and_doubled_quotes(spark, scratch):
     assert (got[2].card_id, got[2].merchant_id, got[2].mcc, got[2].errors) == (11, 21, 5812, None)
 
 
+def test_quoted_line_breaks_are_read_in_parallel(spark, scratch):
+    # Made-up addresses: fields with line breaks, doubled quotes and a field longer than a block.
+    rng = random.Random(4)
+    pieces = ["Main St", '"Old" Town', "a, b", "\n", "\r\n", "\n\n", "é", "x" * 40, "\n" + "long\n" * 900]
+    rows = [(str(i), "".join(rng.choices(pieces, [9, 5, 5, 5, 2, 2, 3, 3, 0.1], k=rng.randrange(1, 6))), str(rng.randrange(99))) for i in range(1500)]
+    for name, order in (("a", (0, 1, 2)), ("b", (2, 1, 0))):
+        with open(f"{scratch}/{name}.csv", "w", newline="", encoding="utf-8") as file:
+            out = csv.writer(file, lineterminator="\n" if name == "a" else "\r\n")
+            out.writerow([("id", "address", "credit score")[k] for k in order])
+            out.writerows([[row[k] for k in order] for row in rows])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        assert spark.read.text(f"{scratch}/a.csv").rdd.getNumPartitions() > 10
+        found = read_csv_text(spark, scratch, line_breaks=True).select("id", "address", "credit score").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(map(tuple, found)) == sorted(rows * 2)
+
+
 def test_a_failed_overwrite_keeps_the_old_dataset(spark, scratch):
     path = write_dataset(spark.range(3).toDF("n"), scratch, "numbers")
     with pytest.raises(Exception, match="no luck"):
