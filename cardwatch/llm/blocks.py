@@ -63,9 +63,8 @@ def map_units(rows: DataFrame, compare, schema: str) -> DataFrame:
     return rows.repartition("unit").sortWithinPartitions("unit").mapInArrow(run, schema)
 
 
-def link(count: int, partners: Iterator[tuple[int, np.ndarray]]) -> np.ndarray:
-    """Number the groups of linked items; ``partners`` yields an item with the items it is linked to."""
-    group = np.arange(count)
+def link(group: np.ndarray, partners: Iterator[tuple[int, np.ndarray]]) -> np.ndarray:
+    """Join the numbered groups of linked items; ``partners`` yields an item with the items it is linked to."""
     for item, linked in partners:
         joined = group[linked]
         joined = joined[joined != group[item]]
@@ -82,16 +81,19 @@ def smallest(ids: np.ndarray, group: np.ndarray) -> np.ndarray:
 
 
 def tie_signatures(similar: float) -> Callable[[pa.Table], tuple[np.ndarray, ...]]:
-    """Ties documents whose signatures of 16-bit minimum hashes agree about as much as ``similar`` asks, chance allowed for."""
+    """Ties documents whose signatures of 16-bit minimum hashes agree about as much as ``similar`` asks, chance allowed for.
+
+    Where a column ``root`` names the group that a document is known to belong to, only different groups are tied, each once.
+    """
 
     def tie(table: pa.Table) -> tuple[np.ndarray, ...]:
-        ids = table["doc_id"].to_numpy()
-        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), ">u2").reshape(len(ids), -1).astype(np.uint16)
+        known = table["root" if "root" in table.column_names else "doc_id"].to_numpy()
+        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), ">u2").reshape(len(known), -1).astype(np.uint16)
         least = marks.shape[1] * (similar - 4 * (similar * (1 - similar) / marks.shape[1]) ** 0.5)
-        group = link(len(ids), ((i, i + 1 + np.flatnonzero((marks[i + 1 :] == marks[i]).sum(1) >= least)) for i in range(len(ids) - 1)))
-        root = smallest(ids, group)
-        tied = root != ids
-        return ids[tied], root[tied]
+        group = np.unique(known, return_inverse=True)[1]
+        group = link(group, ((i, i + 1 + np.flatnonzero((marks[i + 1 :] == marks[i]).sum(1) >= least)) for i in range(len(known) - 1)))
+        ties = np.unique(np.stack([known, smallest(known, group)]), axis=1)
+        return tuple(ties[:, ties[0] != ties[1]])
 
     return tie
 
@@ -114,7 +116,7 @@ def link_texts(similar: float, shingles: Callable[[list[str]], list[np.ndarray]]
         np.fill_diagonal(linked, False)
         if not inner:
             linked &= side[:, None] != side
-        group = link(len(ids), ((i, np.flatnonzero(row)) for i, row in enumerate(linked)))
+        group = link(np.arange(len(ids)), ((i, np.flatnonzero(row)) for i, row in enumerate(linked)))
         return ids, smallest(ids, group), linked @ copies
 
     return verify

@@ -129,9 +129,12 @@ def reworded_copies(docs: DataFrame) -> DataFrame:
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     placed = members.join(groups, "doc_id", "left").select("key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size")).where("least < most")
-    crowds = in_blocks(members.select("key", "doc_id"), stored(mixed.select("key", "size"), "mixed-buckets"), "key")
+    crowds = in_blocks(placed, stored(mixed.select("key", "size"), "mixed-buckets"), "key")
     ties = map_units(crowds.join(sets.select("doc_id", "signature"), "doc_id"), tie_signatures(SIMILAR / 100), "a long, b long")
-    links = stored(links.unionByName(_links_within(connected_components(ties), texts)), "links")
+    tied = connected_components(ties)
+    tied = stored(tied.unionByName(tied.select(F.col("root").alias("node"), "root").distinct()), "tied-groups")
+    clusters = groups.join(tied.select(F.col("node").alias("root"), F.col("root").alias("cluster")), "root").select(F.col("doc_id").alias("node"), F.col("cluster").alias("root"))
+    links = stored(links.unionByName(_links_within(tied.unionByName(clusters), texts)), "links")
 
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     resolved = sets.join(groups, "doc_id", "left").select("shingles", F.coalesce("root", "doc_id").alias("component_id"))
@@ -141,8 +144,7 @@ def reworded_copies(docs: DataFrame) -> DataFrame:
 
 def _links_within(clusters: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the texts of each cluster (``node`` and ``root``), enough of them to connect what is similar."""
-    roots = clusters.select("root").distinct()
-    clusters = stored(clusters.unionByName(roots.select(F.col("root").alias("node"), "root")), "clusters").withColumnRenamed("node", "doc_id")
+    clusters = stored(clusters, "clusters").withColumnRenamed("node", "doc_id")
     sizes = stored(clusters.groupBy("root").agg(F.count("*").alias("size")), "cluster-sizes")
     candidates = in_blocks(clusters, sizes, "root").withColumn("copies", F.lit(1).cast("long")).join(texts, "doc_id")
     found = map_units(candidates, link_texts(SIMILAR / 100, _shingles), "a long, b long, n long")
