@@ -1,13 +1,15 @@
 """Near-duplicate documents: a join on the Jaccard similarity of five-word shingles.
 
-MinHash labels propose partners: each of several trees gives a document a label
-of minimum hashes, and documents that share a prefix of it meet.  The length of
-the prefix is worked out once, from the wanted similarity and recall, and is the
-same for all documents; with the settings below it is the whole label, so the
-trees act as fixed bands.  Signatures drop chance meetings, what is left forms
-small candidate clusters, and there every pair is verified on the exact shingle
-sets.  Texts with equal shingle sets take part once.  Large prefixes and
-clusters are dealt out as pairs of blocks, so no task depends on the size of a group.
+A MinHash LSH forest proposes partners.  In each of several trees a document has
+a label of minimum hashes; the labels are kept in sorted order, where every
+branch of the tree is a run of equal prefixes.  Documents meet first where whole
+labels agree, then where ever shorter prefixes do, and only branches that still
+hold different groups are compared again.  Prefixes get shorter until a link
+right at the limit would hardly be missed and the last step tied hardly any more
+similar groups.  Signatures drop chance meetings, what is left forms small
+candidate clusters, and there every pair is verified on the exact shingle sets.
+Texts with equal shingle sets take part once.  Large branches and clusters are
+dealt out as pairs of blocks, so no task depends on the size of a group.
 """
 
 from __future__ import annotations
@@ -15,26 +17,26 @@ from __future__ import annotations
 from hashlib import blake2b
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.blocks import in_blocks, link_texts, map_units, tie_signatures
+from cardwatch.llm.blocks import in_blocks, link, link_texts, map_units, smallest
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.texts import map_texts, read_corpus_table, shingle_sets, stored
 
 SHINGLE, SIMILAR = 5, 0.8
-TREES, LABEL, TARGET_RECALL = 20, 5, 0.9995
+# Trees, the minimum hashes of a label, and the shortest prefix with which documents still meet.
+TREES, LABEL, SHORTEST = 20, 7, 4
+TARGET_RECALL = 0.9995
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 2**63, TREES * LABEL, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def prefix_length(similarity: float = SIMILAR, recall: float = TARGET_RECALL) -> int:
-    """The longest label prefix with which documents of this similarity share at least one tree's branch often enough."""
-    for length in range(LABEL, 1, -1):
-        if 1 - (1 - similarity**length) ** TREES >= recall:
-            return length
-    return 1
+def expected_recall(length: int, similarity: float = SIMILAR) -> float:
+    """The chance that two documents of this similarity share a prefix of ``length`` hashes in at least one tree."""
+    return 1 - (1 - similarity**length) ** TREES
 
 
 def signature(shingles: np.ndarray) -> bytes:
@@ -61,6 +63,73 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return map_texts(docs, ["doc_id", "text"], make, "doc_id long, shingles binary, signature binary")
 
 
+def _forest(sets: DataFrame) -> DataFrame:
+    """``tree``, ``label`` and ``doc_id`` in sorted order, without texts that are alone in their branch at the shortest prefix."""
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    labels = sets.select("doc_id", "signature", trees).select("tree", F.substring("signature", F.col("tree") * 2 * LABEL + 1, F.lit(2 * LABEL)).alias("label"), "doc_id")
+    labels = labels.withColumn("prefix", _prefix(SHORTEST))
+    shared = stored(labels.groupBy("prefix").agg(F.count("*").alias("size")).where("size > 1").select("prefix"), "shared-branches")
+    order = ["tree", "label", "doc_id"]
+    return stored(labels.join(shared, "prefix", "left_semi").select(order).repartitionByRange(*order).sortWithinPartitions(*order), "sorted-labels")
+
+
+def _prefix(length: int) -> Column:
+    return F.xxhash64("tree", F.substring("label", 1, 2 * length))
+
+
+def _tie_groups(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Ties the groups (``root``) of documents whose signatures agree nearly as much as those of similar texts.
+
+    ``near`` says whether a document of the group agrees with one of another group as similar texts do on average.
+    """
+    known = table["root"].to_numpy()
+    marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(known), -1)
+    width = marks.shape[1]
+    # Four standard deviations below what similar texts agree on.
+    least = width * (SIMILAR - 4 * (SIMILAR * (1 - SIMILAR) / width) ** 0.5)
+    near = np.zeros(len(known), bool)
+
+    def partners():
+        for i in range(len(known) - 1):
+            agreeing = (marks[i + 1 :] == marks[i]).sum(1)
+            close = i + 1 + np.flatnonzero((agreeing >= SIMILAR * width) & (known[i + 1 :] != known[i]))
+            near[close] = True
+            near[i] |= len(close) > 0
+            yield i, i + 1 + np.flatnonzero(agreeing >= least)
+
+    roots, group = np.unique(known, return_inverse=True)
+    tied = smallest(known, link(group.copy(), partners()))
+    least_root, any_near = np.empty_like(roots), np.zeros(len(roots), bool)
+    least_root[group] = tied
+    np.logical_or.at(any_near, group, near)
+    changed = roots != least_root
+    return roots[changed], least_root[changed], any_near[changed]
+
+
+def _candidate_clusters(sets: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of texts that may be linked, directly or through others."""
+    forest, signatures = _forest(sets), sets.select("doc_id", "signature")
+    ties = groups = None
+    found = 0
+    for length in range(LABEL, SHORTEST - 1, -1):
+        members = forest.select(_prefix(length).alias("prefix"), "doc_id")
+        if groups is None:
+            members = members.withColumn("root", F.col("doc_id"))
+        else:
+            members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        branches = members.groupBy("prefix").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("most"))
+        mixed = stored(branches.where("least < most").select("prefix", "size"), "mixed-branches")
+        compared = in_blocks(members, mixed, "prefix").join(signatures, "doc_id")
+        new = stored(map_units(compared, _tie_groups, "a long, b long, near boolean"), "ties")
+        gained = new.where("near").agg(F.count_distinct("a")).first()[0]
+        found += gained
+        ties = new.select("a", "b") if ties is None else ties.unionByName(new.select("a", "b"))
+        groups = connected_components(ties)
+        if expected_recall(length) >= TARGET_RECALL and gained <= (1 - TARGET_RECALL) * found:
+            break
+    return groups
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id``, ``n_links`` and ``kept`` of every document.
 
@@ -75,15 +144,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = signed.where("shingles is not null").groupBy("shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
     sets = stored(sets, "shingle-sets")
 
-    width = 2 * prefix_length()
-    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    prefixes = sets.select("doc_id", "signature", trees)
-    prefixes = prefixes.select("doc_id", F.xxhash64("tree", F.substring("signature", F.col("tree") * 2 * LABEL + 1, F.lit(width))).alias("prefix"))
-    crowds = stored(prefixes.groupBy("prefix").agg(F.count("*").alias("size")).where("size > 1"), "prefixes")
-    members = in_blocks(prefixes, crowds, "prefix").join(sets.select("doc_id", "signature"), "doc_id")
-    ties = map_units(members, tie_signatures(SIMILAR), "a long, b long")
-    clusters = connected_components(ties)
-
+    clusters = _candidate_clusters(sets)
     roots = clusters.select("root").distinct()
     clusters = stored(clusters.unionByName(roots.select(F.col("root").alias("node"), "root")), "clusters").withColumnRenamed("node", "doc_id")
     sizes = stored(clusters.groupBy("root").agg(F.count("*").alias("size")), "cluster-sizes")

@@ -94,6 +94,18 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
             assert (rows[i].class_id, rows[i].n_links, rows[i].kept) == (min(reached), len(linked[i]), i == min(reached))
 
 
+def test_links_right_at_the_limit_are_found(spark):
+    texts = []
+    for k in range(200):
+        own = prose(100 + k, 100).split()
+        # Ten new words at the end leave 86 of 106 shingles in common; eleven, 85 of 107, are too many.
+        texts += [" ".join(own), " ".join(own[:90] + [f"n{i}x{k}" for i in range(10)]), " ".join([f"m{i}x{k}" for i in range(11)] + own[11:])]
+    rows = {r.doc_id: r.n_links for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    found = [rows[3 * k + 1] for k in range(200)]
+    assert max(found) == 1 and sum(found) >= 198
+    assert all(rows[3 * k + 3] == 0 for k in range(200))
+
+
 def test_repeated_rows_count_as_copies(spark):
     first, second = _variants(3, 1)[0], _variants(3, 1)[0] + " more"
     docs = documents(spark, [first, second])
