@@ -8,8 +8,10 @@ from cardwatch.operators import (
     amounts,
     backtest,
     behaviour,
+    caseload,
     cases,
     categories,
+    drift,
     errors,
     indicators,
     ingest,
@@ -282,3 +284,27 @@ def trailing_month_profile(spark: SparkSession, data_dir: DataFolder, days: int
     valid = inputs.valid(spark, data_dir, "card_id", "merchant_id", "ts", "txn_date", "amount_value")
     written = write_dataset(profiles.daily_profiles(valid), out_dir or results_dir(spark), "daily_profiles")
     return profiles.trailing_profile(spark.read.parquet(written), days)
+
+
+def fraud_cases(spark: SparkSession, data_dir: DataFolder, max_gap: int = 7, out_dir: str | None = None) -> DataFrame:
+    """The work list of fraud investigators: the alerts of all detectors as one case per card and period.
+
+    Also written as the dataset ``fraud_cases``, replacing the earlier one.
+    """
+    valid = inputs.valid_once(spark, data_dir, "fraud-cases", "ts", *inputs.DAILY_INPUT)
+    scored = materialize(spark, scoring.risk_scores(indicators.daily_card_indicators(valid)), "fraud-cases-days")
+    alerts = caseload.alert_days(scored, behaviour.rolling_velocity(valid), cases.unusual_spending_days(scored))
+    found = caseload.fraud_cases(scored, alerts, inputs.cards(spark, data_dir), max_gap)
+    return spark.read.parquet(write_dataset(found, out_dir or results_dir(spark), "fraud_cases"))
+
+
+# Inputs of the classifier that scores a purchase as it is made, as far as they are numbers.
+DRIFT_FEATURES = ["amount_value", "hour", *[c for c in history.HISTORY_COLUMNS if not c.startswith("new_")]]
+
+
+def feature_drift(spark: SparkSession, data_dir: DataFolder, cutoff: str = "2023-10-01 00:00:00") -> DataFrame:
+    """How far the inputs of the fraud classifier have moved, each month, from the period before ``cutoff`` that it learnt from."""
+    known = history.with_purchase_history(inputs.valid_once(spark, data_dir, "feature-drift", *inputs.HISTORY_INPUT))
+    month = F.when(F.col("ts") >= F.lit(cutoff).cast("timestamp_ntz"), F.trunc("ts", "month")).alias("month")
+    figures = known.withColumn("hour", F.hour("ts")).select(month, *DRIFT_FEATURES)
+    return drift.feature_drift(figures, DRIFT_FEATURES, lambda df: materialize(spark, df, "feature-drift"))
