@@ -17,6 +17,7 @@ from cardwatch.operators import (
     ingest,
     misuse,
     profiles,
+    refunds,
     rules,
     scoring,
     timing,
@@ -308,3 +309,10 @@ def feature_drift(spark: SparkSession, data_dir: DataFolder, cutoff: str = "2023
     month = F.when(F.col("ts") >= F.lit(cutoff).cast("timestamp_ntz"), F.trunc("ts", "month")).alias("month")
     figures = known.withColumn("hour", F.hour("ts")).select(month, *DRIFT_FEATURES)
     return drift.feature_drift(figures, DRIFT_FEATURES, lambda df: materialize(spark, df, "feature-drift"))
+
+
+def match_refunds(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """The purchase that each refund pays back, so that spending can be counted net and refunds without a purchase stand out."""
+    columns = ["card_id", "merchant_id", "ts", "amount_value"]
+    returned = ingest.refunds(inputs.raw_transactions(spark, data_dir), columns)
+    return refunds.match_refunds(inputs.valid(spark, data_dir, *columns, "has_error"), returned)
