@@ -5,8 +5,8 @@ a label of minimum hashes; the labels are kept in sorted order, where every
 branch of the tree is a run of equal prefixes.  Documents meet first where whole
 labels agree, then where ever shorter prefixes do, and only branches that still
 hold different groups are compared again.  Prefixes get shorter until a link
-right at the limit would hardly be missed and the last step tied hardly any more
-similar groups.  Signatures drop chance meetings, what is left forms small
+right at the limit would hardly be missed and the last step gave hardly any more
+texts their first partner.  Signatures drop chance meetings, what is left forms small
 candidate clusters, and there every pair is verified on the exact shingle sets.
 Texts with equal shingle sets take part once.  Large branches and clusters are
 dealt out as pairs of blocks, so no task depends on the size of a group.
@@ -80,9 +80,9 @@ def _prefix(length: int) -> Column:
 def _tie_groups(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Ties the groups (``root``) of documents whose signatures agree nearly as much as those of similar texts.
 
-    ``near`` says whether a document of the group agrees with one of another group as similar texts do on average.
+    ``first`` marks a text without a partner so far (``alone``) that agrees with another one as similar texts do on average.
     """
-    known = table["root"].to_numpy()
+    known, alone = table["root"].to_numpy(), table["alone"].to_numpy()
     marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(known), -1)
     width = marks.shape[1]
     # Four standard deviations below what similar texts agree on.
@@ -92,42 +92,43 @@ def _tie_groups(table: pa.Table) -> tuple[np.ndarray, ...]:
     def partners():
         for i in range(len(known) - 1):
             agreeing = (marks[i + 1 :] == marks[i]).sum(1)
-            close = i + 1 + np.flatnonzero((agreeing >= SIMILAR * width) & (known[i + 1 :] != known[i]))
+            close = i + 1 + np.flatnonzero(agreeing >= SIMILAR * width)
             near[close] = True
             near[i] |= len(close) > 0
             yield i, i + 1 + np.flatnonzero(agreeing >= least)
 
     roots, group = np.unique(known, return_inverse=True)
-    tied = smallest(known, link(group.copy(), partners()))
-    least_root, any_near = np.empty_like(roots), np.zeros(len(roots), bool)
-    least_root[group] = tied
-    np.logical_or.at(any_near, group, near)
-    changed = roots != least_root
-    return roots[changed], least_root[changed], any_near[changed]
+    tied, first = np.empty_like(roots), np.zeros(len(roots), bool)
+    tied[group] = smallest(known, link(group.copy(), partners()))
+    np.logical_or.at(first, group, near & alone)
+    changed = roots != tied
+    return roots[changed], tied[changed], first[changed]
 
 
 def _candidate_clusters(sets: DataFrame) -> DataFrame:
-    """``node`` and ``root`` of texts that may be linked, directly or through others."""
+    """``node`` and ``root`` of texts that may be linked, directly or through others.
+
+    Between two steps a text belongs to its smallest partner so far.  That does
+    not unite all of a cluster yet, but it spares most branches a second look;
+    the ties of all steps are followed to their ends once, after the last one.
+    """
     forest, signatures = _forest(sets), sets.select("doc_id", "signature")
-    ties = groups = None
+    ties = sets.sparkSession.createDataFrame([], "a long, b long")
     found = 0
     for length in range(LABEL, SHORTEST - 1, -1):
-        members = forest.select(_prefix(length).alias("prefix"), "doc_id")
-        if groups is None:
-            members = members.withColumn("root", F.col("doc_id"))
-        else:
-            members = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        known = ties.unionByName(ties.select(F.col("b").alias("a"), "b")).groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("root"))
+        members = forest.select(_prefix(length).alias("prefix"), "doc_id").join(known, "doc_id", "left")
+        members = stored(members.select("prefix", "doc_id", F.coalesce("root", "doc_id").alias("root"), F.col("root").isNull().alias("alone")), "members")
         branches = members.groupBy("prefix").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("most"))
         mixed = stored(branches.where("least < most").select("prefix", "size"), "mixed-branches")
         compared = in_blocks(members, mixed, "prefix").join(signatures, "doc_id")
-        new = stored(map_units(compared, _tie_groups, "a long, b long, near boolean"), "ties")
-        gained = new.where("near").agg(F.count_distinct("a")).first()[0]
+        new = stored(map_units(compared, _tie_groups, "a long, b long, first boolean"), "ties")
+        gained = new.where("first").agg(F.count_distinct("a")).first()[0]
         found += gained
-        ties = new.select("a", "b") if ties is None else ties.unionByName(new.select("a", "b"))
-        groups = connected_components(ties)
+        ties = ties.unionByName(new.select("a", "b"))
         if expected_recall(length) >= TARGET_RECALL and gained <= (1 - TARGET_RECALL) * found:
             break
-    return groups
+    return connected_components(ties)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
