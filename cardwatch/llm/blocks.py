@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.texts import arrow_schema, to_batches
+from cardwatch.llm.texts import arrow_schema, stored, to_batches
 
 # Documents of one group that are compared within one task.
 BLOCK = 1000
@@ -27,6 +27,28 @@ def in_blocks(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
     return dealt.select(unit.alias("unit"), (F.col("_own") > F.col("_other")).cast("int").alias("side"), (F.col("_own") == F.col("_other")).alias("inner"), *rows.columns)
 
 
+def between_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of each key out so that any two of different groups (``root``) meet in some ``unit``.
+
+    Keys with a single group are left out.  Members of a key's largest group
+    need not meet each other, so a large group with a few strangers is dealt
+    out about once, however many blocks it fills.
+    """
+    groups = rows.groupBy(key, "root").agg(F.count("*").alias("size"))
+    keys = groups.groupBy(key).agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("groups")).where("groups > 1")
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    mixed = keys.select(key, F.col("main.root").alias("_main"), blocks(F.col("main.size")).alias("_mains"), blocks(F.col("size") - F.col("main.size")).alias("_strangers"))
+    dealt = rows.join(stored(mixed, "mixed-keys"), key)
+
+    inside, total = F.col("root") == F.col("_main"), F.col("_mains") + F.col("_strangers")
+    place = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    dealt = dealt.withColumn("_own", F.when(inside, place("_mains")).otherwise(F.col("_mains") + place("_strangers")))
+    partners = F.sequence(F.when(inside, F.col("_mains")).otherwise(0), total - 1)
+    # Strangers of one block meet wherever their block meets another.
+    dealt = dealt.withColumn("_other", F.explode(F.array_remove(partners, F.col("_own"))))
+    return dealt.select(F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other")).alias("unit"), *rows.columns)
+
+
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Whole units from batches that are sorted by ``unit``."""
     held: list[pa.RecordBatch] = []
@@ -81,17 +103,17 @@ def smallest(ids: np.ndarray, group: np.ndarray) -> np.ndarray:
 
 
 def tie_signatures(similar: float) -> Callable[[pa.Table], tuple[np.ndarray, ...]]:
-    """Ties documents whose signatures of 16-bit minimum hashes agree about as much as ``similar`` asks, chance allowed for.
-
-    Where a column ``root`` names the group that a document is known to belong to, only different groups are tied, each once.
-    """
+    """Ties groups (``root``) with documents whose signatures of 16-bit minimum hashes agree about as much as ``similar`` asks, chance allowed for."""
 
     def tie(table: pa.Table) -> tuple[np.ndarray, ...]:
-        known = table["root" if "root" in table.column_names else "doc_id"].to_numpy()
+        known = table["root"].to_numpy()
         marks = np.frombuffer(b"".join(table["signature"].to_pylist()), ">u2").reshape(len(known), -1).astype(np.uint16)
         least = marks.shape[1] * (similar - 4 * (similar * (1 - similar) / marks.shape[1]) ** 0.5)
-        group = np.unique(known, return_inverse=True)[1]
-        group = link(group, ((i, i + 1 + np.flatnonzero((marks[i + 1 :] == marks[i]).sum(1) >= least)) for i in range(len(known) - 1)))
+        _, group, sizes = np.unique(known, return_inverse=True, return_counts=True)
+        # The largest group comes last, since its members are not compared with each other.
+        order = np.argsort(group == sizes.argmax(), kind="stable")
+        known, marks, group = known[order], marks[order], group[order]
+        group = link(group, ((i, i + 1 + np.flatnonzero((marks[i + 1 :] == marks[i]).sum(1) >= least)) for i in range(len(known) - sizes.max())))
         ties = np.unique(np.stack([known, smallest(known, group)]), axis=1)
         return tuple(ties[:, ties[0] != ties[1]])
 

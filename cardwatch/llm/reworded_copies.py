@@ -7,8 +7,8 @@ of each collection.
 
 In every table bucket the smallest document leads: all others are compared with
 it on their full shingle sets.  That settles copies of one text, however many
-fill a bucket.  Where a bucket still holds several groups, its members are
-compared among each other, in pairs of blocks.
+fill a bucket.  Where a bucket still holds several groups, the members of
+different groups are compared, in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.blocks import in_blocks, link_texts, map_units, tie_signatures
+from cardwatch.llm.blocks import between_groups, in_blocks, link_texts, map_units, tie_signatures
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.texts import BLANKS, map_texts, read_corpus_table, shingle_sets, stored
 
@@ -128,9 +128,7 @@ def reworded_copies(docs: DataFrame) -> DataFrame:
 
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     placed = members.join(groups, "doc_id", "left").select("key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size")).where("least < most")
-    crowds = in_blocks(placed, stored(mixed.select("key", "size"), "mixed-buckets"), "key")
-    ties = map_units(crowds.join(sets.select("doc_id", "signature"), "doc_id"), tie_signatures(SIMILAR / 100), "a long, b long")
+    ties = map_units(between_groups(placed, "key").join(sets.select("doc_id", "signature"), "doc_id"), tie_signatures(SIMILAR / 100), "a long, b long")
     tied = connected_components(ties)
     tied = stored(tied.unionByName(tied.select(F.col("root").alias("node"), "root").distinct()), "tied-groups")
     clusters = groups.join(tied.select(F.col("node").alias("root"), F.col("root").alias("cluster")), "root").select(F.col("doc_id").alias("node"), F.col("cluster").alias("root"))

@@ -49,3 +49,17 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, ["one two three", None])
     assert sorted(map(tuple, reworded_copies.reworded_copies(docs.union(docs)).collect())) == [(1, 2, 1, True)] * 2 + [(2, 0, 2, True)] * 2
     assert reworded_copies.reworded_copies(documents(spark, [])).count() == 0
+
+
+def test_members_of_different_groups_meet_in_some_unit(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK", 4)
+    # One large group with three strangers, two even groups, and a group by itself.
+    rows = [(1, i, 0) for i in range(40)] + [(1, 100 + i, 100 + i) for i in range(3)] + [(2, i, i % 2) for i in range(18)] + [(3, i, 7) for i in range(9)]
+    dealt = blocks.between_groups(spark.createDataFrame(rows, "key int, doc_id long, root long"), "key").collect()
+    units = {}
+    for row in dealt:
+        units.setdefault((row.key, row.unit), []).append((row.doc_id, row.root))
+    met = {(key, a, b) for (key, _), members in units.items() for a, p in members for b, q in members if p != q}
+    assert met == {(k, a, b) for k, a, p in rows for j, b, q in rows if k == j and p != q}
+    assert sum(row.key == 1 and row.root == 0 for row in dealt) == 40
+    assert not any(row.key == 3 for row in dealt)
