@@ -18,8 +18,7 @@ def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFram
     are joined, so that Spark can split the rows of a node with very many edges.
     """
     star = store(_downwards(edges))
-    state = None
-    while state != (state := star.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()):
+    while not _is_resolved(star):
         both = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = store(both.groupBy("a").agg(F.min("b").alias("least")))
         upper = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
@@ -30,6 +29,14 @@ def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFram
     return star.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _is_resolved(edges: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour at most, and none if it has larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("lower"), F.lit(0).alias("upper"))
+    ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("lower"), F.lit(1).alias("upper")))
+    nodes = ends.groupBy("node").agg(F.sum("lower").alias("lower"), F.max("upper").alias("upper"))
+    return nodes.agg(F.count_if((F.col("lower") > 1) | ((F.col("lower") == 1) & (F.col("upper") == 1)))).first()[0] == 0
+
+
 def _downwards(edges: DataFrame) -> DataFrame:
     """Each edge once, from its larger to its smaller node."""
     return edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
