@@ -3,6 +3,7 @@
 import random
 
 from cardwatch.llm import blocks, reworded_copies
+from cardwatch.llm.texts import stored
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -63,3 +64,13 @@ def test_members_of_different_groups_meet_in_some_unit(spark, monkeypatch):
     assert met == {(k, a, b) for k, a, p in rows for j, b, q in rows if k == j and p != q}
     assert sum(row.key == 1 and row.root == 0 for row in dealt) == 40
     assert not any(row.key == 3 for row in dealt)
+
+
+def test_large_intermediate_results_are_not_gathered_for_a_join(spark):
+    # The files take less than 2 MB, which Spark would send to every executor through the driver.
+    large = stored(spark.range(150_000), "test-large")
+    small = stored(spark.range(10), "test-small")
+    plan = lambda joined: joined._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan(spark.range(10_000_000).join(large, "id"))
+    assert "Broadcast" in plan(spark.range(10_000_000).join(small, "id"))
+    assert large.join(small, "id").count() == 10
