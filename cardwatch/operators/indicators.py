@@ -58,12 +58,15 @@ def merchant_city_spread(valid: DataFrame) -> DataFrame:
     """Per card-day, transactions and distinct cities, online and physical apart.
 
     Many physical cities in a day point to a shared or copied card, many
-    online purchases do not.  A transaction without a city is neither.
+    online purchases do not.  A transaction without a city is neither.  Counting
+    per city first keeps one row per card, day and city in memory, where two
+    distinct counts at once would triple the transactions.
     """
     online, physical = F.col("merchant_city") == "ONLINE", F.col("merchant_city") != "ONLINE"
-    return valid.groupBy("card_id", "txn_date").agg(
-        F.count_if(online).alias("n_online_txn"),
-        F.count_if(physical).alias("n_physical_txn"),
-        F.count_distinct(F.when(online, F.col("merchant_city"))).alias("n_online_cities"),
-        F.count_distinct(F.when(physical, F.col("merchant_city"))).alias("n_physical_cities"),
+    cities = valid.groupBy("card_id", "txn_date", "merchant_city").agg(F.count(F.lit(1)).alias("n"))
+    return cities.groupBy("card_id", "txn_date").agg(
+        F.sum(F.when(online, F.col("n")).otherwise(0)).alias("n_online_txn"),
+        F.sum(F.when(physical, F.col("n")).otherwise(0)).alias("n_physical_txn"),
+        F.count_if(online).alias("n_online_cities"),
+        F.count_if(physical).alias("n_physical_cities"),
     )

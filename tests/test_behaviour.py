@@ -56,3 +56,9 @@ def test_rule_hits_are_counted_per_rule(spark):
 
 def test_a_time_with_a_line_feed_is_no_time(spark):
     assert _valid(spark, [txn(1, "2023-05-01 10:11:12\n", 1, "$1.00")]).first().ts is None
+
+
+def test_city_spread_does_not_multiply_the_transactions(spark):
+    spread = indicators.merchant_city_spread(_valid(spark, [txn(1, "2023-05-01 10:00:00", 1, "$5.00")]))
+    # Spark plans several distinct counts at once with a copy of every row for each.
+    assert "Expand" not in spread._jdf.queryExecution().executedPlan().toString()
