@@ -167,3 +167,22 @@ def test_wide_dictionary_row(spark, scratch):
     wide = spark.read.option("multiLine", True).json(path)
     got = sorted((r.mcc_code, r.merchant_category) for r in mcc_dictionary_from_wide(wide).collect())
     assert got == [(3722, "Rail"), (4112, "Rail"), (5411, "Grocery")]
+
+
+def test_only_blocks_with_line_breaks_are_put_together_anew(spark, scratch, monkeypatch):
+    from cardwatch.sources import files
+
+    shuffled, split = [], files.broken_lines
+
+    def watched(placed, broken=True):
+        lines = split(placed, broken)
+        if broken:
+            shuffled.append(lines.count())
+        return lines
+
+    monkeypatch.setattr(files, "broken_lines", watched)
+    for name, text in {"plain": 'a,b\n1,"x ""y"""\n2,z\n', "broken": 'a,b\n1,"x\ny"\n2,z\n'}.items():
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.option("lineSep", "\n").text(f"{scratch}/{name}")
+        rows = files.read_csv_text(spark, f"{scratch}/{name}", line_breaks=True).collect()
+        assert sorted((r.a, r.b) for r in rows) == [("1", 'x "y"' if name == "plain" else "x\ny"), ("2", "z")]
+    assert shuffled[0] == 0 and shuffled[1] > 0
