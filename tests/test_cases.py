@@ -106,3 +106,9 @@ def test_raw_files_are_matched_by_header_and_may_hold_line_breaks(spark, scratch
     assert {(r.id, r.merchant_city, r.merchant_category) for r in enriched.collect()} == {(1, "Two\nLines", "Grocery"), (2, 'The "A"', "Grocery")}
     found = {(r.table_name, r.column_name): r.found_type for r in profiling.file_type_audit(spark, paths).collect()}
     assert [found["transactions_data", c] for c in ("id", "date", "zip", "amount")] == ["whole", "time", "decimal", "text"]
+
+
+def test_purchase_history_deals_rows_out_once(spark):
+    txns = valid(spark, rows.txn(1, "2023-01-01 10:00:00", 1, "$5.00")).localCheckpoint()
+    plan = purchase_history_features(txns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
