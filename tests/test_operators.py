@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from cardwatch.operators import amounts, cohorts, errors, indicators, ingest, rules, scoring, timing
 from cardwatch.operators.enrich import enrich
@@ -76,6 +77,17 @@ def test_daily_indicators_and_rules(spark):
     assert flagged[0].reason == "high_count (12), multi_city (4), high_amount (1001.01)"
 
 
+def test_card_figures_from_card_days_shuffle_the_transactions_for_cities_only(spark):
+    rows = [txn(1, "2023-05-21 10:00:00", 1, "$5.00", "A"), txn(2, "2023-05-22 10:00:00", 1, "$6.10", "A"), txn(3, None, 1, "$7.00", "B"), txn(4, None, 2, "$1.00", None)]
+    valid = _valid(spark, rows).withColumn("card_id", F.when(F.col("id") < 4, F.col("card_id")))
+    by_card = indicators.card_indicators(valid, indicators.daily_card_indicators(valid).localCheckpoint())
+    expected = indicators.card_indicators(valid)
+    assert by_card.dtypes == expected.dtypes
+    assert sorted(map(str, by_card.collect())) == sorted(map(str, expected.collect()))
+    # A second distinct count would shuffle every transaction once more.
+    assert "Expand" not in by_card._jdf.queryExecution().executedPlan().toString()
+
+
 def test_risk_score_formula_and_bands(spark):
     rows = [
         txn(1, "2023-01-01 01:00:00", 9, "$1000.00", city="A", errors="Bad CVV"),
@@ -114,6 +126,18 @@ def test_enrichment_keeps_every_transaction(spark):
     assert out[3].merchant_category == "Unknown" and out[3].card_brand is None
 
 
+def test_enrichment_shuffles_no_field_that_can_be_added_later(spark):
+    valid = _valid(spark, [txn(1, "2023-05-21 10:00:00", 10, "$5.00")])
+    card_rows = ingest.clean_cards(cards(spark, [card(10, 100)])).hint("merge")
+    joined = enrich(valid, ingest.mcc_dictionary(mcc(spark, [("5411", "Food")])), card_rows, ingest.clean_users(users(spark, [user(100)])))
+    row = joined.first()
+    assert (row.weekday, row.hour, row.merchant_category, row.credit_score) == ("Sunday", 10, "Food", 700)
+    assert joined.columns[: len(ingest.VALID_COLUMNS)] == ingest.VALID_COLUMNS
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    below_the_card_join = plan[plan.index("_lk#") :].split("\n", 1)[1]
+    assert "Join" in below_the_card_join and "date_format" not in below_the_card_join
+
+
 def test_error_rates_min_rows_and_credit_bands(spark):
     rows = []
     for card_id, n, bad in [(1, 49, 49), (2, 50, 11), (3, 50, 10)]:
